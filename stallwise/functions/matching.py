@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from stallwise.functions.lambdas import let
 from stallwise.functions.text import norm_key
 
 # What an unknown product is assumed to sell.
@@ -28,22 +29,30 @@ def catalog_match(name: Column, entries: Column) -> Column:
 
     The lower-cased, trimmed name matches a catalog product exactly, else the
     first product (by ``ord``) whose leading keywords all occur in it as
-    substrings, else nothing, with the default demand figures.
+    substrings, else nothing, with the default demand figures.  One pass over
+    the catalog ranks every entry (0 exact, 1 partial) and the smallest
+    (rank, ord) wins.
     """
-    n = norm_key(name)
-    exact = F.filter(entries, lambda e: e["product"] == n)
-    partial = F.filter(entries, lambda e: F.forall(e["keywords"], lambda k: F.instr(n, k) > 0))
-    hit = F.coalesce(F.get(exact, 0), F.get(partial, 0))
-    kind = (F.when(F.size(exact) > 0, F.lit("exact"))
-            .when(F.size(partial) > 0, F.lit("partial"))
-            .otherwise(F.lit("none")))
-    return F.struct(
-        hit["product"].alias("matched_key"),
-        kind.alias("match_kind"),
-        F.coalesce(hit["demand_score"], F.lit(DEFAULT_DEMAND_SCORE)).alias("demand_score"),
-        F.coalesce(hit["purchase_rate_pct"], F.lit(DEFAULT_PURCHASE_RATE)).alias("purchase_rate_pct"),
-        F.coalesce(hit["weekly_units_base"], F.lit(DEFAULT_WEEKLY_BASE)).alias("weekly_units_base"),
-    )
+    def best_of(n: Column) -> Column:
+        ranked = F.transform(entries, lambda e: F.struct(
+            F.when(e["product"] == n, 0)
+            .when(F.forall(e["keywords"], lambda k: F.instr(n, k) > 0), 1).alias("rank"),
+            e["ord"].alias("ord"), e.alias("e")))
+        return F.array_min(F.filter(ranked, lambda r: r["rank"].isNotNull()))
+
+    def result(b: Column) -> Column:
+        hit = b["e"]
+        kind = (F.when(b["rank"] == 0, F.lit("exact")).when(b["rank"] == 1, F.lit("partial"))
+                .otherwise(F.lit("none")))
+        return F.struct(
+            hit["product"].alias("matched_key"),
+            kind.alias("match_kind"),
+            F.coalesce(hit["demand_score"], F.lit(DEFAULT_DEMAND_SCORE)).alias("demand_score"),
+            F.coalesce(hit["purchase_rate_pct"], F.lit(DEFAULT_PURCHASE_RATE)).alias("purchase_rate_pct"),
+            F.coalesce(hit["weekly_units_base"], F.lit(DEFAULT_WEEKLY_BASE)).alias("weekly_units_base"),
+        )
+
+    return let(let(norm_key(name), best_of), result)
 
 
 def own_profile(store_type: Column, profiles: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from stallwise.functions.lambdas import let
+
 _SPLITTER = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
 
 
@@ -20,8 +22,13 @@ def _split_const(a: float) -> tuple[float, float]:
     return hi, a - hi
 
 
-def py_round(c: Column, digits: int) -> Column:
-    """Round a double half to even on its exact value, like Python's ``round``."""
+def py_round(c: Column, digits: int, bind: bool = False) -> Column:
+    """Round a double half to even on its exact value, like Python's ``round``.
+
+    Inside a lambda pass ``bind=True`` so the input is evaluated only once.
+    """
+    if bind:
+        return let(c.cast("double"), lambda v: py_round(v, digits))
     a = c.cast("double")
     if digits == 0:
         return F.bround(a, 0)
