@@ -41,17 +41,17 @@ def validate_registrations(regs: DataFrame) -> DataFrame:
     return regs.select("seq", registration_error(regs).alias("error"))
 
 
-def registration_outcomes(regs: DataFrame, vendors: DataFrame) -> DataFrame:
+def registration_outcomes(regs: DataFrame, taken_emails: DataFrame) -> DataFrame:
     """Outcome per sign-up: its validation error, email_taken or accepted.
 
-    An email is taken when the registry holds it or an accepted sign-up with a
-    smaller seq used it; so among valid sign-ups for a free email the smallest
-    seq is accepted and the rest are taken.
+    ``taken_emails`` has one column ``email`` (the registry's stored emails).
+    An email is also taken when an accepted sign-up with a smaller seq used it;
+    so among valid sign-ups for a free email the smallest seq is accepted and
+    the rest are taken.
     """
     r = regs.withColumn("error", registration_error(regs)).withColumn("email_key", norm_key(F.col("email")))
-    stored = vendors.select(F.col("email").alias("email_key")).filter(F.col("email_key").isNotNull()).distinct()
-    in_registry = stored.withColumn("_stored", F.lit(True))
-    r = r.join(in_registry, "email_key", "left")
+    stored = taken_emails.select(F.col("email").alias("email_key")).filter(F.col("email_key").isNotNull()).distinct()
+    r = r.join(stored.withColumn("_stored", F.lit(True)), "email_key", "left")
     free_valid = r.filter(F.col("error").isNull() & F.col("_stored").isNull())
     first = free_valid.groupBy("email_key").agg(F.min("seq").alias("_first_seq"))
     r = r.join(first, "email_key", "left")
@@ -62,14 +62,21 @@ def registration_outcomes(regs: DataFrame, vendors: DataFrame) -> DataFrame:
     return r.withColumn("outcome", outcome).drop("_stored", "_first_seq")
 
 
-def registration_batch(regs: DataFrame, vendors: DataFrame) -> DataFrame:
+def new_vendor_id_base(vendors: DataFrame) -> Column:
+    """New ids continue after the registry's largest id (a scalar evaluated once)."""
+    return vendors.agg(F.coalesce(F.max("vendor_id"), F.lit(0).cast("bigint"))).scalar()
+
+
+def registration_batch(regs: DataFrame, vendors: DataFrame, taken_emails: DataFrame | None = None,
+                       id_base: Column | None = None) -> DataFrame:
     """Outcomes with the normalised new vendor rows for accepted sign-ups.
 
-    New ids continue after the registry's largest id, offset by seq, so they
-    are unique, unused and the same on every run.
+    New ids are the registry's largest id plus seq: unique, unused and the same
+    on every run.  ``taken_emails`` defaults to the registry's emails.
     """
-    out = registration_outcomes(regs, vendors)
-    base = vendors.agg(F.coalesce(F.max("vendor_id"), F.lit(0).cast("bigint"))).scalar()
+    taken = taken_emails if taken_emails is not None else vendors.select("email")
+    out = registration_outcomes(regs, taken)
+    base = id_base if id_base is not None else new_vendor_id_base(vendors)
     acc = F.col("outcome") == "accepted"
 
     def keep(c: Column) -> Column:
