@@ -31,14 +31,15 @@ def catalog_match(name: Column, entries: Column) -> Column:
     first product (by ``ord``) whose leading keywords all occur in it as
     substrings, else nothing, with the default demand figures.  One pass over
     the catalog ranks every entry (0 exact, 1 partial) and the smallest
-    (rank, ord) wins.
+    (rank, position) wins; the catalog array is ordered by ``ord``.
     """
     def best_of(n: Column) -> Column:
-        ranked = F.transform(entries, lambda e: F.struct(
+        ranked = F.transform(entries, lambda e, i: F.struct(
             F.when(e["product"] == n, 0)
             .when(F.forall(e["keywords"], lambda k: F.instr(n, k) > 0), 1).alias("rank"),
-            e["ord"].alias("ord"), e.alias("e")))
-        return F.array_min(F.filter(ranked, lambda r: r["rank"].isNotNull()))
+            i.alias("idx")))
+        best = F.array_min(F.filter(ranked, lambda r: r["rank"].isNotNull()))
+        return let(best, lambda b: F.struct(b["rank"].alias("rank"), F.get(entries, b["idx"]).alias("e")))
 
     def result(b: Column) -> Column:
         hit = b["e"]

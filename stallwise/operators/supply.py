@@ -40,7 +40,8 @@ def supply_gaps(supply: DataFrame, scores: DataFrame) -> DataFrame:
     scored gets demand 0.
     """
     demand = scores.select(F.col("product"), F.col("demand_score").alias("d"))
-    supply_score = py_round(F.col("vendor_count").cast("double") / F.col("vendors_surveyed").cast("double")
+    supply_score = py_round(F.try_divide(F.col("vendor_count").cast("double"),
+                                         F.col("vendors_surveyed").cast("double"))
                             * F.col("adequacy") * 10.0, 2)
     gaps = (supply.join(demand, "product", "left")
             .select("category", "ord",
