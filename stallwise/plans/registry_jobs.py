@@ -78,3 +78,53 @@ def registry_stats(spark: SparkSession, data_dir: str, as_of: dt.datetime = STAT
     i = Inputs(spark, data_dir)
     valid = validated_plans(i).filter(F.col("error").isNull())
     return registry.registry_stats(i.vendors, valid, i.dims.catalog, as_of)
+
+
+# DuckDB cross-checks of the registry jobs, over views named after the tables.
+
+VENDORS_BY_STORE_TYPE_SQL = """
+SELECT store_type, count(*) AS vendors
+FROM vendor_accounts
+GROUP BY store_type
+"""
+
+REMOVAL_REPORT_SQL = """
+SELECT r.vendor_id, v.vendor_id IS NOT NULL AS found, r.requests, r.first_requested_at
+FROM (SELECT vendor_id, count(*) AS requests, min(requested_at) AS first_requested_at
+      FROM vendor_removals GROUP BY vendor_id) r
+LEFT JOIN (SELECT DISTINCT vendor_id FROM vendor_accounts) v ON v.vendor_id = r.vendor_id
+"""
+
+ACCOUNT_LOOKUP_SQL = """
+SELECT r.seq, r.email_key, v.vendor_id, v.store_name, v.store_type
+FROM (SELECT seq, regexp_replace(lower(email), '^\\s+|\\s+$', '', 'g') AS email_key FROM registrations) r
+JOIN vendor_accounts v ON v.email = r.email_key
+WHERE r.email_key <> ''
+"""
+
+PRODUCT_MERGE_SQL = """
+WITH ranked AS (
+  SELECT vendor_id, products, seq,
+         row_number() OVER (PARTITION BY vendor_id ORDER BY seq DESC) AS rn
+  FROM product_updates)
+SELECT v.vendor_id,
+       CASE WHEN l.seq IS NULL THEN v.products ELSE coalesce(l.products, CAST([] AS VARCHAR[])) END AS products,
+       l.seq IS NOT NULL AS updated,
+       l.seq AS last_seq
+FROM vendor_accounts v
+LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) l ON l.vendor_id = v.vendor_id
+"""
+
+SIGNUP_ERRORS_SQL = """
+SELECT seq,
+  CASE
+    WHEN name IS NULL OR regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN 'name_required'
+    WHEN email IS NULL OR regexp_replace(email, '^\\s+|\\s+$', '', 'g') = '' THEN 'email_required'
+    WHEN coalesce(password_length, 0) = 0 THEN 'password_required'
+    WHEN store_name IS NULL OR regexp_replace(store_name, '^\\s+|\\s+$', '', 'g') = '' THEN 'store_name_required'
+    WHEN store_type IS NULL OR regexp_replace(store_type, '^\\s+|\\s+$', '', 'g') = '' THEN 'store_type_required'
+    WHEN NOT regexp_matches(email, '^[^@]+@[^@]+\\.[^@]') THEN 'invalid_email'
+    WHEN password_length < 6 THEN 'password_short'
+  END AS error
+FROM registrations
+"""

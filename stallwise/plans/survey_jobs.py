@@ -141,25 +141,23 @@ def _tests_input(i: Inputs) -> DataFrame:
     return i.recodes(carry=["college"]).withColumn("buys_stationery", F.col("buys_stationery").cast("string"))
 
 
+def _test_pairs(rec: DataFrame) -> DataFrame:
+    """(test, x, y) per kept response for every chi-square test, stacked so one pass serves all."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("test"), F.col(x).cast("string").alias("x"),
+                               F.col(y).cast("string").alias("y")) for name, x, y in CHI_TESTS])
+    return rec.select(F.inline(pairs))
+
+
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell counts of the three chi-square tests, zero cells included."""
     rec = _tests_input(Inputs(spark, data_dir))
-    parts = [stats.contingency(rec, x, y).select(F.lit(name).alias("test"), "x", "y", "n")
-             for name, x, y in CHI_TESTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stats.contingency(_test_pairs(rec), "x", "y", by=["test"]).select("test", "x", "y", "n")
 
 
 def survey_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three chi-square tests and the frequency-spend Spearman correlation."""
     rec = _tests_input(Inputs(spark, data_dir))
-    chis = None
-    for name, x, y in CHI_TESTS:
-        c = stats.chi_square(stats.contingency(rec, x, y)).select(
-            F.lit(name).alias("test"), "n", "statistic", "df", "p_value")
-        chis = c if chis is None else chis.unionByName(c)
+    chis = stats.chi_square(stats.contingency(_test_pairs(rec), "x", "y", by=["test"]), by=["test"])
     chis = chis.select("test", "n", "statistic", "df", "p_value",
                        stats.significance(F.col("p_value")).alias("significant"),
                        F.lit(None).cast("string").alias("direction"), F.lit(None).cast("string").alias("strength"))
@@ -270,3 +268,118 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str, rsd: float =
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(F.when(F.col("k") != "", F.col("k")), rsd).cast("double")
                  .alias("approx_emails")))
+
+
+# DuckDB cross-checks of the survey jobs, over views named after the tables.  A no-answer token
+# becomes null; other text loses its non-ASCII characters and surrounding whitespace.
+
+_CLEAN = ("CASE WHEN {c} IS NULL OR {c} IN ('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') "
+          "THEN NULL ELSE regexp_replace(regexp_replace({c}, '[^\\x00-\\x7F]', '', 'g'), '^\\s+|\\s+$', '', 'g') END")
+
+_KEPT = f"""
+  SELECT DISTINCT response_id, campus, {_CLEAN.format(c='level')} AS level,
+         {_CLEAN.format(c='college')} AS college, {_CLEAN.format(c='daily_spend')} AS daily_spend,
+         {_CLEAN.format(c='stockout_freq')} AS stockout_freq, {_CLEAN.format(c='stopped_buying')} AS stopped_buying
+  FROM respondents"""
+
+_KEPT_FILTERED = f"SELECT * FROM ({_KEPT}) WHERE level IS NOT NULL AND college IS NOT NULL AND level <> ''"
+
+AUDIT_COUNTS_SQL = f"""
+WITH c AS ({_KEPT})
+SELECT (SELECT count(*) FROM respondents) AS rows_read,
+       count(DISTINCT response_id) AS rows_distinct,
+       count(DISTINCT CASE WHEN level IS NOT NULL AND college IS NOT NULL AND level <> '' THEN response_id END)
+         AS rows_kept,
+       count(DISTINCT response_id)
+         - count(DISTINCT CASE WHEN level IS NOT NULL AND college IS NOT NULL AND level <> '' THEN response_id END)
+         AS rows_removed
+FROM c
+"""
+
+_BANDS = f"""
+  SELECT response_id, CASE
+      WHEN lower(v) LIKE '%less%' OR starts_with(v, 'Less') THEN 1
+      WHEN contains(v, '500') AND contains(v, '1') THEN 2
+      WHEN contains(v, '1001') OR (contains(v, '1') AND contains(v, '2000')) THEN 3
+      WHEN contains(v, '2001') OR (contains(v, '2') AND contains(v, '3000')) THEN 4
+      WHEN lower(v) LIKE '%more%' OR contains(v, '3000') THEN 5
+    END AS spend_band
+  FROM (SELECT response_id,
+               regexp_replace(regexp_replace(coalesce(daily_spend, 'nan'), '[^\\w\\s]', '', 'g'),
+                              '^\\s+|\\s+$', '', 'g') AS v
+        FROM ({_KEPT_FILTERED}))"""
+
+SPEND_BANDS_SQL = f"""
+WITH b AS ({_BANDS}), n AS (SELECT count(*) AS n FROM b)
+SELECT spend_band,
+       CAST(CASE spend_band WHEN 1 THEN 250 WHEN 2 THEN 750 WHEN 3 THEN 1500 WHEN 4 THEN 2500 ELSE 3500 END AS INT)
+         AS midpoint,
+       count(*) AS count,
+       round_even(count(*) / any_value(n.n) * 100.0, 1) AS pct
+FROM b, n WHERE spend_band IS NOT NULL
+GROUP BY spend_band
+"""
+
+MEAN_SPEND_SQL = f"""
+WITH b AS ({_BANDS})
+SELECT count(*) AS n,
+       sum(CASE spend_band WHEN 1 THEN 250 WHEN 2 THEN 750 WHEN 3 THEN 1500 WHEN 4 THEN 2500 WHEN 5 THEN 3500
+           ELSE 0 END) / count(*) AS mean_spend
+FROM b
+"""
+
+LEVEL_COLLEGE_SQL = f"""
+WITH k AS ({_KEPT_FILTERED}), n AS (SELECT count(*) AS n FROM k),
+dom AS (SELECT * FROM (VALUES ('level', '100', 1), ('level', '200', 2), ('level', '300', 3), ('level', '400', 4),
+                              ('college', 'COSC', 1), ('college', 'COMS', 2), ('college', 'COHA', 3),
+                              ('college', 'COEN', 4)) t(dimension, value, ord)),
+ans AS (SELECT 'level' AS dimension, level AS value FROM k UNION ALL SELECT 'college', college FROM k)
+SELECT d.dimension, d.value, CAST(d.ord AS INT) AS ord, count(*) AS count,
+       round_even(count(*) / any_value(n.n) * 100.0, 1) AS pct
+FROM ans a JOIN dom d ON a.dimension = d.dimension AND a.value = d.value, n
+GROUP BY d.dimension, d.value, d.ord
+"""
+
+STOCKOUT_FINDINGS_SQL = f"""
+WITH k AS ({_KEPT_FILTERED}),
+r AS (SELECT lower(coalesce(stockout_freq, 'nan')) AS s, lower(coalesce(stopped_buying, 'nan')) AS a FROM k)
+SELECT count(*) AS n,
+       count(*) FILTER (WHERE contains(s, 'almost') OR contains(s, 'frequently') OR contains(s, 'sometimes'))
+         AS stockout_often,
+       count(*) FILTER (WHERE contains(a, 'more than once') OR contains(a, 'yes, once')) AS abandoned,
+       round_even(count(*) FILTER (WHERE contains(a, 'more than once') OR contains(a, 'yes, once'))
+                  / count(*) * 100.0, 1) AS pct_abandoned
+FROM r
+"""
+
+SUPPLY_MENTIONS_SQL = f"""
+WITH vs AS (SELECT {_CLEAN.format(c='top_sellers')} AS ts FROM vendor_survey),
+p AS (SELECT regexp_replace(lower(piece), '^\\s+|\\s+$', '', 'g') AS alias
+      FROM vs, unnest(string_split(ts, '|')) t(piece) WHERE ts IS NOT NULL),
+a AS (SELECT DISTINCT category, unnest(aliases) AS alias FROM supply_categories),
+m AS (SELECT a.category, count(*) AS mentions FROM a JOIN p ON a.alias = p.alias WHERE p.alias <> ''
+      GROUP BY a.category)
+SELECT s.category, s.ord, coalesce(m.mentions, 0) AS mentions
+FROM supply_categories s LEFT JOIN m ON m.category = s.category
+"""
+
+STORE_TYPES_SEEN_SQL = f"""
+WITH s AS (SELECT response_id, {_CLEAN.format(c='store_type')} AS store_type FROM vendor_survey),
+g AS (SELECT store_type, min(response_id) AS first_response_id, count(*) AS responses
+      FROM s WHERE store_type IS NOT NULL GROUP BY store_type)
+SELECT store_type, CAST(row_number() OVER (ORDER BY first_response_id, store_type) AS INT) AS ord,
+       first_response_id, responses
+FROM g
+"""
+
+RESTOCK_CADENCE_SQL = """
+WITH items AS (
+  SELECT store_type, generate_subscripts(products, 1) AS pos, unnest(products) AS p FROM stocking_guides),
+d AS (
+  SELECT store_type, CAST(pos AS INT) AS pos, p.product AS product, p.weekly_units AS weekly_units,
+         round_even(p.weekly_units / 6.0, 1) AS daily_sales,
+         CAST(CASE WHEN coalesce(contains(lower(p.restock_every), 'daily'), false) THEN 2 ELSE 3 END AS INT)
+           AS lead_days
+  FROM items)
+SELECT *, CAST(round_even(daily_sales * lead_days * 1.5, 0) AS BIGINT) AS restock_point FROM d
+"""

@@ -123,3 +123,46 @@ def vendor_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("total_spent", F.lit(0).cast("decimal(28,2)")).alias("total_spent"),
         F.coalesce("stock_rows", F.lit(0)).cast("bigint").alias("stock_rows"), "last_counted_at",
         F.coalesce("critical_alerts", F.lit(0)).cast("bigint").alias("critical_alerts"))
+
+
+# DuckDB cross-checks of the stock jobs, over views named after the tables.
+
+QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT s.vendor_id, s.product, s.current_stock, s.counted_at, s.received_at, s.source,
+    CASE
+      WHEN v.vendor_id IS NULL THEN 'unknown_vendor'
+      WHEN regexp_replace(s.product, '^\\s+|\\s+$', '', 'g') = '' THEN 'blank_product'
+      WHEN s.current_stock IS NULL THEN 'null_count'
+      WHEN s.current_stock < 0 THEN 'negative_count'
+    END AS reason
+  FROM stock_counts s
+  LEFT JOIN (SELECT DISTINCT vendor_id FROM vendor_accounts) v ON v.vendor_id = s.vendor_id)
+WHERE reason IS NOT NULL
+"""
+
+ARRIVAL_LAG_SQL = """
+WITH c AS (
+  SELECT vendor_id, product, current_stock, counted_at, received_at, source, count(*) AS copies
+  FROM stock_counts GROUP BY ALL)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day,
+       sum(copies) AS rows,
+       count(*) AS distinct_rows,
+       sum(CASE WHEN epoch_us(received_at) - epoch_us(counted_at) > 86400000000 THEN copies ELSE 0 END) AS late_rows,
+       max(CAST(floor((epoch_us(received_at) - epoch_us(counted_at)) / 1000000.0) AS BIGINT)) AS max_lag_seconds
+FROM c
+GROUP BY 1
+"""
+
+LATEST_STOCK_SQL = """
+WITH d AS (
+  SELECT DISTINCT vendor_id, product, current_stock, counted_at, received_at, source
+  FROM stock_counts WHERE current_stock IS NOT NULL AND current_stock >= 0),
+k AS (
+  SELECT *, regexp_replace(lower(product), '^\\s+|\\s+$', '', 'g') AS product_key,
+         row_number() OVER (PARTITION BY vendor_id, regexp_replace(lower(product), '^\\s+|\\s+$', '', 'g')
+                            ORDER BY counted_at DESC, received_at DESC, current_stock DESC) AS rn,
+         count(*) OVER (PARTITION BY vendor_id, regexp_replace(lower(product), '^\\s+|\\s+$', '', 'g')) AS valid_counts
+  FROM d)
+SELECT vendor_id, product_key, current_stock, counted_at, valid_counts FROM k WHERE rn = 1
+"""
