@@ -15,6 +15,7 @@ from stallwise.functions.rules import (
     exact_map, first_contained,
 )
 from stallwise.functions.text import clean_answer, strip_punct, trim_ws
+from stallwise.operators.partitioning import spread_by_key
 from stallwise.sources.tables import SURVEY_ANSWERS
 
 KEPT_COLUMNS = ["response_id", "campus", "submitted_at"] + SURVEY_ANSWERS
@@ -38,7 +39,7 @@ def clean_respondents(raw: DataFrame) -> DataFrame:
     of them is exact.  The email column is dropped here, before anything is
     written.
     """
-    return (scrub_strings(raw.drop("email"))
+    return (scrub_strings(spread_by_key(raw.drop("email"), "response_id"))
             .dropDuplicates(["response_id"])
             .filter(_is_complete())
             .select(*KEPT_COLUMNS))

@@ -116,3 +116,22 @@ def approx_budget_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.percentile_approx("b", 0.5, accuracy).alias("approx_median"),
         F.percentile_approx("b", 0.9, accuracy).alias("approx_p90"))
 
+
+
+def plan_affordability_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matched catalog product (null: unmatched names), how much of what vendors asked for they could buy.
+
+    Sums requested and bought units over every item of every valid plan, with
+    the money spent on it; ``bought_share`` shows which products budgets most
+    often leave short.
+    """
+    rows = budget.allocation_rows(allocated_plans(Inputs(spark, data_dir)))
+    agg = rows.groupBy("matched_key").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("plan_id").alias("plans"),
+        F.sum("quantity").alias("requested_units"),
+        F.sum("buy_qty").alias("bought_units"),
+        F.sum("subtotal").cast("decimal(28,2)").alias("spent"))
+    share = py_round(F.col("bought_units").cast("double") / F.col("requested_units").cast("double"), 4)
+    return agg.select("matched_key", "items", "plans", "requested_units", "bought_units",
+                      share.alias("bought_share"), "spent")

@@ -166,3 +166,22 @@ k AS (
   FROM d)
 SELECT vendor_id, product_key, current_stock, counted_at, valid_counts FROM k WHERE rn = 1
 """
+
+
+def vendor_stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of planned vendor products that closed the week below their restock point.
+
+    For every (vendor, product) counted in a week, the closing urgency of its
+    last counted day in that week decides; ``share_below`` is the part of those
+    pairs at warning or critical.
+    """
+    i = Inputs(spark, data_dir)
+    daily = stock.alert_history_daily(i.table("stock_counts"), _plan(i))
+    weekly = (daily.withColumn("week_start", F.date_trunc("week", F.col("day")).cast("date"))
+              .groupBy("week_start", "vendor_id", "product_key")
+              .agg(F.max_by("urgency", "day").alias("urgency")))
+    agg = weekly.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("urgency").isin("warning", "critical")).alias("below_point"),
+        F.count_if(F.col("urgency") == "critical").alias("critical"))
+    return agg.withColumn("share_below", F.col("below_point").cast("double") / F.col("pairs").cast("double"))

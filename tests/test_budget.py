@@ -104,3 +104,21 @@ def test_example_plan(spark, sf01, budget_amount, bought, remaining, to_save, ca
     assert s.remaining == Decimal(remaining)
     assert s.amount_to_save == Decimal(to_save)
     assert budget.plan_advice(plans).first().advice_case == case
+
+
+def test_affordability_matches_oracle(spark, any_dir):
+    want = {}
+    for err, _, _, _, alloc in _oracle(any_dir).values():
+        if err is not None:
+            continue
+        for a in alloc:
+            w = want.setdefault(a["matched_key"], [0, 0, 0])
+            w[0] += 1
+            w[1] += a["quantity"]
+            w[2] += a["buy_qty"]
+    got = {r.matched_key: r for r in bj.plan_affordability_by_product(spark, any_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, (items, req, bought) in want.items():
+        g = got[k]
+        assert (g["items"], g.requested_units, g.bought_units) == (items, req, bought)
+        assert g.bought_share == round(bought / req, 4)
