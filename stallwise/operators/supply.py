@@ -93,10 +93,14 @@ def unmet_demand_items(raw_scrubbed: DataFrame) -> DataFrame:
 
 
 def top_ranked(counts: DataFrame, value: str, count: str, k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows by count descending, then first appearance."""
-    w = Window.orderBy(F.col(count).desc(), F.col("first_seen"))
-    return (counts.withColumn(rank, F.row_number().over(w).cast("int"))
-            .filter(F.col(rank) <= k).select(rank, value, count))
+    """The first ``k`` rows by count descending, then first appearance.
+
+    ``orderBy().limit(k)`` keeps the top k of each partition before merging
+    (no global sort of all distinct values); only the k survivors are numbered.
+    """
+    order = [F.col(count).desc(), F.col("first_seen")]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), value, count)
 
 
 def unmet_demand_top(raw_scrubbed: DataFrame, k: int = 10) -> DataFrame:
