@@ -71,3 +71,12 @@ def test_stock_stream_matches_latest_levels(spark, sf01):
     want = latest.join(plan.select("vendor_id", "product_key").distinct(), ["vendor_id", "product_key"])
     cols = ["vendor_id", "product_key", "current_stock", "counted_at"]
     assert _rows(got, cols) == _rows(want, cols)
+    # Restart with one more late file of repeated rows: nothing moves, no urgency change is emitted.
+    changes_before = spark.read.parquet(f"{out}/urgency_changes").count()
+    t = pq.read_table(f"{sf01}/stock_counts.parquet")
+    pq.write_table(t.take(list(range(0, t.num_rows, 11))), f"{src}/stock_counts_98.parquet")
+    run_to_end(stock_stream.start_stock_stream(spark, sf01, src, out, files_per_batch=1))
+    assert _rows(stock_stream.current_alerts(spark, out), cols) == _rows(want, cols)
+    assert spark.read.parquet(f"{out}/urgency_changes").count() == changes_before
+    changes = spark.read.parquet(f"{out}/urgency_changes")
+    assert changes.select("vendor_id", "product_key").distinct().count() == got.count()
