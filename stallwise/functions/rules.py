@@ -55,3 +55,12 @@ def exact_map(text: Column, mapping: dict, default) -> Column:
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), text), F.lit(default))
+
+
+def relabel(text: Column, mapping: dict, width: int = 35) -> Column:
+    """A short display label: the mapped label when known, else the first ``width`` characters."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    short = F.try_element_at(F.create_map(*pairs), text) if pairs else F.lit(None).cast("string")
+    return F.coalesce(short, F.substring(text, 1, width))

@@ -106,6 +106,28 @@ def account_lookup(regs: DataFrame, vendors: DataFrame) -> DataFrame:
     return keyed.join(stored, "email_key").select("seq", "email_key", "vendor_id", "store_name", "store_type")
 
 
+def lookup_vendors(vendors: DataFrame, ids: DataFrame | None = None, emails: DataFrame | None = None) -> DataFrame:
+    """Vendors named by id (column ``vendor_id``) or by email (column ``email``, normalised first)."""
+    out = vendors
+    if ids is not None:
+        out = out.join(ids.select("vendor_id").distinct(), "vendor_id", "left_semi")
+    if emails is not None:
+        keys = emails.select(norm_key(F.col("email")).alias("email")).distinct()
+        out = out.join(keys, "email", "left_semi")
+    return out
+
+
+def public_vendor_view(vendors: DataFrame) -> DataFrame:
+    """The nine public fields with defaults: id as text, empty text and lists for missing values."""
+    return vendors.select(
+        F.col("vendor_id").cast("string").alias("id"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("name", "email", "store_name")],
+        F.coalesce(F.col("store_type"), F.lit("mixed")).alias("store_type"),
+        F.coalesce(F.col("products"), F.array().cast("array<string>")).alias("products"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("restock_time", "location")],
+        "created_at")
+
+
 def merge_product_updates(vendors: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace each updated vendor's product list with its last update (largest seq)."""
     last = updates.groupBy("vendor_id").agg(F.max_by("products", "seq").alias("_new"),

@@ -14,7 +14,8 @@ from stallwise.plans import budget_jobs, registry_jobs, survey_jobs, vendor_jobs
 from stallwise.plans.budget_outputs import save_plans
 from stallwise.plans.checks import require_valid_reference_tables
 from stallwise.plans.inputs import Inputs
-from stallwise.sources.writers import write_csv, write_table
+from stallwise.plans import reports
+from stallwise.sources.writers import write_csv, write_json, write_table
 
 
 def write_clean_survey(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -75,6 +76,14 @@ def write_registry_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -
                 f"{out_dir}/registry_after_removals")
 
 
+def write_report_documents(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The survey summary, store-type advice and vendor dashboards as JSON documents."""
+    require_valid_reference_tables(spark, data_dir)
+    write_json(reports.survey_summary_report(spark, data_dir), f"{out_dir}/survey_summary_json")
+    write_json(reports.store_type_report(spark, data_dir), f"{out_dir}/store_type_report_json")
+    write_json(reports.vendor_dashboard_report(spark, data_dir), f"{out_dir}/vendor_dashboards_json")
+
+
 WRITERS = {
     "clean_survey": write_clean_survey,
     "survey_reports": write_survey_reports,
@@ -82,6 +91,7 @@ WRITERS = {
     "budget_plans": write_budget_plans,
     "exports": write_exports,
     "registry_snapshots": write_registry_snapshots,
+    "report_documents": write_report_documents,
 }
 
 

@@ -66,3 +66,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one project table from ``data_dir`` with its fixed schema."""
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read exported registry or plan documents (JSON lines) with the table's fixed schema.
+
+    Timestamps are ISO-8601 text with an offset; fields missing from a document are null.
+    """
+    return (spark.read.schema(TABLE_SCHEMAS[name])
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .json(path))

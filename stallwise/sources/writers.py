@@ -22,6 +22,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
+def write_json(df: DataFrame, path: str) -> None:
+    """Nested report documents as JSON lines, one document per row."""
+    df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table (a new snapshot folder for registry changes)."""
     w = df.write.mode("overwrite")

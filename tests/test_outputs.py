@@ -89,3 +89,32 @@ def test_vendor_csv_reader(spark, out_dir):
         w.writerow(["7", "Kiosk", "water | bread", "x"])
     r = read_vendor_csv(spark, path).first()
     assert (r.response_id, r.store_type, r.top_sellers, r["Extra Question"]) == (7, "Kiosk", "water | bread", "x")
+
+
+def test_json_documents_round_trip(spark, sf01, out_dir):
+    import json
+    from stallwise.sources.tables import read_documents
+    from stallwise.sources.writers import write_json
+    vendors = spark.read.parquet(f"{sf01}/vendor_accounts.parquet")
+    write_json(vendors, f"{out_dir}/vendors_json")
+    back = read_documents(spark, f"{out_dir}/vendors_json", "vendor_accounts")
+    assert back.exceptAll(vendors).count() == 0 and vendors.exceptAll(back).count() == 0
+    outputs.write_report_documents(spark, sf01, out_dir)
+    lines = [ln for f in glob.glob(f"{out_dir}/survey_summary_json/part-*.json") for ln in open(f) if ln.strip()]
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    assert {"students", "tests", "supply_gaps"} <= set(doc)
+
+
+def test_lookup_and_public_view(spark, sf01):
+    from stallwise.operators import registry
+    vendors = spark.read.parquet(f"{sf01}/vendor_accounts.parquet")
+    one = vendors.select("vendor_id", "email").first()
+    ids = spark.createDataFrame([(one.vendor_id,)], "vendor_id bigint")
+    emails = spark.createDataFrame([(" " + one.email.upper() + " ",)], "email string")
+    assert registry.lookup_vendors(vendors, ids=ids).count() == 1
+    assert registry.lookup_vendors(vendors, emails=emails).count() >= 1
+    view = registry.public_vendor_view(vendors)
+    assert view.columns == ["id", "name", "email", "store_name", "store_type", "products", "restock_time",
+                            "location", "created_at"]
+    assert view.filter(F.col("products").isNull()).count() == 0
