@@ -38,6 +38,11 @@ class Inputs:
         """Kept student responses (cleaned, de-duplicated, complete)."""
         return clean_respondents(self.table("respondents"))
 
+    def checkpoint_kept(self) -> "Inputs":
+        """Materialise the kept responses once (reliable checkpoint) for jobs that reuse them many times."""
+        self.kept = self.kept.checkpoint()
+        return self
+
     def recodes(self, carry: list[str] | None = None) -> DataFrame:
         return recode_respondents(self.kept, carry)
 

@@ -43,10 +43,10 @@ def _top_products(i: Inputs) -> DataFrame:
 
 def survey_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary document of both surveys."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir).checkpoint_kept()
     audit = sj.cleaning_audit(spark, data_dir)
-    levels = sj.level_college_distribution(spark, data_dir)
-    tests = sj.survey_significance_tests(spark, data_dir).select(
+    levels = sj.level_college_distribution(spark, data_dir, i)
+    tests = sj.survey_significance_tests(spark, data_dir, i).select(
         "test", "n", py_round(F.col("statistic"), TEST_DIGITS).alias("statistic"), "df",
         py_round(F.col("p_value"), TEST_DIGITS).alias("p_value"), "significant", "direction", "strength")
     vendors = supply.vendor_performance(i.vendor_profiles)
@@ -57,10 +57,10 @@ def survey_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _collect(levels.filter(F.col("dimension") == "level"), "ord", "value", "count", "pct").alias("levels"),
         _collect(levels.filter(F.col("dimension") == "college"), "ord", "value", "count", "pct").alias("colleges"),
         _collect(_top_products(i), "rank", "product", "demand_score", "purchase_rate_pct").alias("top_products"),
-        _collect(sj.consumption_intensity(spark, data_dir), "rank", "category", "mean_weight")
+        _collect(sj.consumption_intensity(spark, data_dir, i), "rank", "category", "mean_weight")
         .alias("category_intensity"),
-        _one(sj.mean_daily_spend(spark, data_dir), "mean_spend").alias("mean_daily_spend"),
-        _one(sj.stockout_findings(spark, data_dir), "stockout_often", "abandoned", "pct_abandoned")
+        _one(sj.mean_daily_spend(spark, data_dir, i), "mean_spend").alias("mean_daily_spend"),
+        _one(sj.stockout_findings(spark, data_dir, i), "stockout_often", "abandoned", "pct_abandoned")
         .alias("stockout_findings"),
         _collect(tests, "test", "n", "statistic", "df", "p_value", "significant", "direction", "strength")
         .alias("tests"),
@@ -99,11 +99,11 @@ def rank_by(*cols) -> Column:
 
 def survey_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """(figure, series, label, value, ord): the data behind the nine survey figures."""
-    i = Inputs(spark, data_dir)
+    i = Inputs(spark, data_dir).checkpoint_kept()
     scores = demand.demand_scores(i.kept, i.dims.catalog)
     n = i.kept.agg(F.count(F.lit(1))).scalar()
-    freq = sj.frequency_distribution(spark, data_dir)
-    spend = sj.spend_distribution(spark, data_dir)
+    freq = sj.frequency_distribution(spark, data_dir, i)
+    spend = sj.spend_distribution(spark, data_dir, i)
     not_found = demand.option_mentions(i.kept, "items_not_found")
     gaps = _gap_rows(i)
     vs = i.vendor_profiles.join(i.vendor_survey_scrubbed.select("response_id", "biggest_challenge"), "response_id")
@@ -111,7 +111,7 @@ def survey_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("c")))
     answered = challenges.agg(F.sum("c")).scalar()
     abandon = i.recodes().groupBy("abandonment").agg(F.count(F.lit(1)).alias("c"))
-    levels = sj.level_college_distribution(spark, data_dir).filter(F.col("dimension") == "level")
+    levels = sj.level_college_distribution(spark, data_dir, i).filter(F.col("dimension") == "level")
     parts = [
         _series(scores, "purchase_rate", "purchase_rate_pct", F.col("product"), F.col("purchase_rate_pct"),
                 F.col("rank")),

@@ -47,9 +47,9 @@ def vendor_survey_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).vendor_profiles
 
 
-def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_distribution(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Kept students per display label of buying frequency."""
-    kept = Inputs(spark, data_dir).kept
+    kept = (inputs or Inputs(spark, data_dir)).kept
     labelled = kept.select(frequency_label(F.col("buy_frequency")).alias("label"))
     totals = labelled.agg(F.count(F.lit(1)).alias("n"), F.count("label").alias("a"))
     counts = labelled.filter(F.col("label").isNotNull()).groupBy("label").agg(F.count(F.lit(1)).alias("count"))
@@ -63,9 +63,9 @@ def _spend(inputs: Inputs) -> DataFrame:
     return inputs.recodes().select("spend_band")
 
 
-def spend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_distribution(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Kept students per daily-spend band, in band order; unknown answers stay in N only."""
-    spend = _spend(Inputs(spark, data_dir))
+    spend = _spend((inputs or Inputs(spark, data_dir)))
     n = spend.agg(F.count(F.lit(1))).scalar()
     counts = spend.filter(F.col("spend_band").isNotNull()).groupBy("spend_band").agg(
         F.count(F.lit(1)).alias("count"))
@@ -79,15 +79,15 @@ def _mean_spend(col="spend_band"):
     return F.try_divide(F.sum(mid), F.count(F.lit(1)).cast("double"))
 
 
-def mean_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_daily_spend(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Mean daily spend of kept students from band midpoints (unknown adds 0, stays in N)."""
-    spend = _spend(Inputs(spark, data_dir))
+    spend = _spend((inputs or Inputs(spark, data_dir)))
     return spend.agg(F.count(F.lit(1)).alias("n"), _mean_spend().alias("mean_spend"))
 
 
-def level_college_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_college_distribution(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Kept students per listed level and college, exact matches only, in listed order."""
-    kept = Inputs(spark, data_dir).kept
+    kept = (inputs or Inputs(spark, data_dir)).kept
     n = kept.agg(F.count(F.lit(1))).scalar()
     domain = (kept.sparkSession.createDataFrame(
         [("level", v, i + 1) for i, v in enumerate(LEVELS)] + [("college", v, i + 1) for i, v in enumerate(COLLEGES)],
@@ -126,9 +126,9 @@ def campus_demand_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "campus", "product", "ord", "n", "purchases", "complaints", "purchase_rate_pct", "demand_score", "rank")
 
 
-def consumption_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_intensity(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Mean consumption weight per category, ranked."""
-    rec = Inputs(spark, data_dir).recodes()
+    rec = (inputs or Inputs(spark, data_dir)).recodes()
     means = rec.agg(*[F.avg(F.col(c).cast("double")).alias(name) for name, c in WEIGHT_CATEGORIES])
     rows = means.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("category"), F.lit(i).alias("ord"), py_round(F.col(name), 3).alias("mean_weight"))
@@ -148,15 +148,15 @@ def _test_pairs(rec: DataFrame) -> DataFrame:
     return rec.select(F.inline(pairs))
 
 
-def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def contingency_tables(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Cell counts of the three chi-square tests, zero cells included."""
-    rec = _tests_input(Inputs(spark, data_dir))
+    rec = _tests_input((inputs or Inputs(spark, data_dir)))
     return stats.contingency(_test_pairs(rec), "x", "y", by=["test"]).select("test", "x", "y", "n")
 
 
-def survey_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_significance_tests(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Three chi-square tests and the frequency-spend Spearman correlation."""
-    rec = _tests_input(Inputs(spark, data_dir))
+    rec = _tests_input((inputs or Inputs(spark, data_dir)))
     chis = stats.chi_square(stats.contingency(_test_pairs(rec), "x", "y", by=["test"]), by=["test"])
     chis = chis.select("test", "n", "statistic", "df", "p_value",
                        stats.significance(F.col("p_value")).alias("significant"),
@@ -173,9 +173,9 @@ def survey_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return chis.unionByName(sp)
 
 
-def stockout_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_findings(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Students meeting stockouts often and the share who stopped buying from a vendor."""
-    rec = Inputs(spark, data_dir).recodes()
+    rec = (inputs or Inputs(spark, data_dir)).recodes()
     agg = rec.agg(F.count(F.lit(1)).alias("n"),
                   F.count_if(F.col("stockout").isin(STOCKOUT_OFTEN)).alias("stockout_often"),
                   F.count_if(F.col("abandonment").isin(ABANDONED)).alias("abandoned"))
