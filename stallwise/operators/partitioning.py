@@ -16,3 +16,14 @@ def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, key)
+
+
+def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
+    """``spread_by_key`` only when the input has fewer partitions than the shuffle-partition count.
+
+    A large registry read from many files is already spread by its splits and
+    is left alone; a small one (a single file) is spread before CPU-heavy
+    per-row work.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key) if df.rdd.getNumPartitions() < n else df
