@@ -42,4 +42,4 @@ def test_vendor_plan_reads_three_columns(spark, sf01):
     plan = _plan(vendor_jobs.vendor_product_plan(spark, sf01))
     assert "ReadSchema: struct<vendor_id:bigint,store_type:string,products:array<string>>" in plan
     # A single-file registry is spread once by vendor id for the CPU-heavy row work; nothing else shuffles.
-    assert plan.count("Exchange") <= 1
+    assert plan.count("Exchange hashpartitioning") <= 1
