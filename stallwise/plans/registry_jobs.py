@@ -115,8 +115,7 @@ FROM vendor_accounts v
 LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) l ON l.vendor_id = v.vendor_id
 """
 
-SIGNUP_ERRORS_SQL = """
-SELECT seq,
+_SIGNUP_ERROR_CASE = """
   CASE
     WHEN name IS NULL OR regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN 'name_required'
     WHEN email IS NULL OR regexp_replace(email, '^\\s+|\\s+$', '', 'g') = '' THEN 'email_required'
@@ -125,6 +124,35 @@ SELECT seq,
     WHEN store_type IS NULL OR regexp_replace(store_type, '^\\s+|\\s+$', '', 'g') = '' THEN 'store_type_required'
     WHEN NOT regexp_matches(email, '^[^@]+@[^@]+\\.[^@]') THEN 'invalid_email'
     WHEN password_length < 6 THEN 'password_short'
-  END AS error
-FROM registrations
+  END"""
+
+SIGNUP_ERRORS_SQL = f"SELECT seq, {_SIGNUP_ERROR_CASE} AS error FROM registrations"
+
+_SIGNUP_OUTCOMES = f"""
+WITH r AS (SELECT *, regexp_replace(lower(email), '^\\s+|\\s+$', '', 'g') AS email_key,
+                  {_SIGNUP_ERROR_CASE} AS error
+           FROM registrations),
+s AS (SELECT DISTINCT email FROM vendor_accounts WHERE email IS NOT NULL),
+j AS (SELECT r.*, s.email IS NOT NULL AS stored FROM r LEFT JOIN s ON s.email = r.email_key),
+f AS (SELECT email_key, min(seq) AS first_seq FROM j WHERE error IS NULL AND NOT stored GROUP BY email_key),
+o AS (SELECT j.*, CASE WHEN j.error IS NOT NULL THEN j.error WHEN j.stored THEN 'email_taken'
+                       WHEN j.seq = f.first_seq THEN 'accepted' ELSE 'email_taken' END AS outcome
+      FROM j LEFT JOIN f ON f.email_key = j.email_key)"""
+
+SIGNUP_BATCH_SQL = f"""{_SIGNUP_OUTCOMES}
+SELECT seq, outcome,
+  CASE WHEN outcome = 'accepted' THEN (SELECT max(vendor_id) FROM vendor_accounts) + seq END AS vendor_id,
+  CASE WHEN outcome = 'accepted' THEN regexp_replace(name, '^\\s+|\\s+$', '', 'g') END AS name,
+  CASE WHEN outcome = 'accepted' THEN email_key END AS email,
+  CASE WHEN outcome = 'accepted' THEN regexp_replace(store_name, '^\\s+|\\s+$', '', 'g') END AS store_name,
+  CASE WHEN outcome = 'accepted' THEN store_type END AS store_type,
+  CASE WHEN outcome = 'accepted' THEN coalesce(products, CAST([] AS VARCHAR[])) END AS products,
+  CASE WHEN outcome = 'accepted' THEN coalesce(restock_time, '') END AS restock_time,
+  CASE WHEN outcome = 'accepted' THEN submitted_at END AS created_at
+FROM o
+"""
+
+SIGNUP_DAILY_SQL = f"""{_SIGNUP_OUTCOMES}
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, outcome, count(*) AS signups
+FROM o GROUP BY 1, 2
 """

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stallwise.functions.rounding import py_round
-from stallwise.functions.rules import FREQUENCY_CODES, SPEND_MIDPOINTS, exact_map
+from stallwise.functions.rules import (
+    BREAD_WEIGHTS, FOOD_WEIGHTS, FREQUENCY_CODES, SPEND_MIDPOINTS, STATIONERY_WEIGHTS, TOILETRIES_WEIGHTS,
+    WATER_WEIGHTS, exact_map,
+)
 from stallwise.functions.text import NULL_TOKENS, trim_ws
 from stallwise.operators import demand, stats, supply
 from stallwise.operators.survey import cleaning_audit as audit_counts, frequency_label
@@ -276,11 +279,11 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str, rsd: float =
 _CLEAN = ("CASE WHEN {c} IS NULL OR {c} IN ('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') "
           "THEN NULL ELSE regexp_replace(regexp_replace({c}, '[^\\x00-\\x7F]', '', 'g'), '^\\s+|\\s+$', '', 'g') END")
 
-_KEPT = f"""
-  SELECT DISTINCT response_id, campus, {_CLEAN.format(c='level')} AS level,
-         {_CLEAN.format(c='college')} AS college, {_CLEAN.format(c='daily_spend')} AS daily_spend,
-         {_CLEAN.format(c='stockout_freq')} AS stockout_freq, {_CLEAN.format(c='stopped_buying')} AS stopped_buying
-  FROM respondents"""
+_KEPT_COLUMNS = ["level", "college", "daily_spend", "stockout_freq", "stopped_buying", "buy_frequency",
+                 "water_bags_per_week", "bread_frequency", "cooked_food_frequency", "stationery_frequency",
+                 "toiletries_frequency"]
+_KEPT = ("SELECT DISTINCT response_id, campus, "
+         + ", ".join(f"{_CLEAN.format(c=c)} AS {c}" for c in _KEPT_COLUMNS) + " FROM respondents")
 
 _KEPT_FILTERED = f"SELECT * FROM ({_KEPT}) WHERE level IS NOT NULL AND college IS NOT NULL AND level <> ''"
 
@@ -383,3 +386,42 @@ d AS (
   FROM items)
 SELECT *, CAST(round_even(daily_sales * lead_days * 1.5, 0) AS BIGINT) AS restock_point FROM d
 """
+
+FREQUENCY_LABELS_SQL = f"""
+WITH k AS ({_KEPT_FILTERED}),
+c AS (SELECT regexp_replace(regexp_replace(buy_frequency, '[^\\w\\s/]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS t
+      FROM k WHERE buy_frequency IS NOT NULL),
+l AS (SELECT CASE
+        WHEN contains(lower(t), 'every day') OR contains(lower(t), 'everyday') THEN 'Every day'
+        WHEN contains(t, '4') THEN '4-5 times a week'
+        WHEN contains(t, '2') THEN '2-3 times a week'
+        WHEN contains(lower(t), 'once') THEN 'Once a week'
+        WHEN contains(lower(t), 'rarely') THEN 'Rarely'
+        ELSE t END AS label FROM c)
+SELECT label, count(*) AS count,
+       round_even(count(*) / (SELECT count(*) FROM k) * 100.0, 1) AS pct_of_n,
+       round_even(count(*) / (SELECT count(*) FROM c) * 100.0, 1) AS pct_of_answered
+FROM l GROUP BY label
+"""
+
+
+def _weight_case(col: str, rules) -> str:
+    v = f"lower(regexp_replace(coalesce({col}, 'nan'), '^\\s+|\\s+$', '', 'g'))"
+    whens = " ".join(f"WHEN contains({v}, '{phrase.replace(chr(39), chr(39) * 2)}') THEN {w}" for phrase, w in rules)
+    return f"CASE {whens} ELSE 1 END"
+
+
+CONSUMPTION_INTENSITY_SQL = f"""
+WITH k AS ({_KEPT_FILTERED}),
+m AS (SELECT avg({_weight_case('water_bags_per_week', WATER_WEIGHTS)}) AS water,
+             avg({_weight_case('bread_frequency', BREAD_WEIGHTS)}) AS bread,
+             avg({_weight_case('cooked_food_frequency', FOOD_WEIGHTS)}) AS cooked_food,
+             avg({_weight_case('stationery_frequency', STATIONERY_WEIGHTS)}) AS stationery,
+             avg({_weight_case('toiletries_frequency', TOILETRIES_WEIGHTS)}) AS toiletries FROM k),
+u AS (SELECT 'water' AS category, 0 AS o, round_even(water, 3) AS mean_weight FROM m
+      UNION ALL SELECT 'bread', 1, round_even(bread, 3) FROM m
+      UNION ALL SELECT 'cooked_food', 2, round_even(cooked_food, 3) FROM m
+      UNION ALL SELECT 'stationery', 3, round_even(stationery, 3) FROM m
+      UNION ALL SELECT 'toiletries', 4, round_even(toiletries, 3) FROM m)
+SELECT category, mean_weight, CAST(row_number() OVER (ORDER BY mean_weight DESC, o) AS INT) AS rank FROM u
+"""
