@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 def spread_by_key(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition by ``key`` into the session's shuffle-partition count.
 
-    Survey scrubbing and plan allocation are CPU-bound while their inputs are
-    small in bytes, so size-based partitioning (file splits, adaptive
+    Plan allocation is CPU-bound while its input is small in bytes, so size-based partitioning (file splits, adaptive
     coalescing) would pack many rows into one task.  A fixed count keeps the
     work spread, and a following de-duplication on the same key reuses this
     partitioning instead of shuffling again.
