@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stallwise.functions.text import norm_key
 from stallwise.sources.tables import read_table
@@ -18,25 +18,25 @@ def reference_rule_counts(catalog: DataFrame, profiles: DataFrame, supply: DataF
     dup = (catalog.groupBy("product").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar())
 
-    def count_if(df: DataFrame, cond) -> F.Column:
+    def count_if(df: DataFrame, cond: Column) -> Column:
         return df.agg(F.count_if(F.coalesce(cond, F.lit(True)))).scalar()
 
-    c, p, s, g = F.col, F.col, F.col, F.col
+    c = F.col
     rules = [
         ("demand_catalog", "product_not_normalised", count_if(catalog, c("product") != norm_key(c("product")))),
         ("demand_catalog", "duplicate_product", dup),
         ("demand_catalog", "score_out_of_range",
          count_if(catalog, ~c("demand_score").between(0.0, 10.0))),
         ("store_profiles", "mixed_missing",
-         F.when(profiles.agg(F.count_if(p("store_type") == "mixed")).scalar() > 0, 0).otherwise(1)),
+         F.when(profiles.agg(F.count_if(c("store_type") == "mixed")).scalar() > 0, 0).otherwise(1)),
         ("store_profiles", "share_out_of_range",
-         count_if(profiles, (p("market_share") <= 0) | (p("market_share") > 1))),
-        ("store_profiles", "lead_out_of_range", count_if(profiles, p("restock_lead") < 1)),
-        ("supply_categories", "adequacy_out_of_range", count_if(supply, ~s("adequacy").between(0.0, 1.0))),
+         count_if(profiles, (c("market_share") <= 0) | (c("market_share") > 1))),
+        ("store_profiles", "lead_out_of_range", count_if(profiles, c("restock_lead") < 1)),
+        ("supply_categories", "adequacy_out_of_range", count_if(supply, ~c("adequacy").between(0.0, 1.0))),
         ("supply_categories", "count_above_surveyed",
-         supply.agg(F.count_if(F.coalesce(s("vendor_count") > s("vendors_surveyed"), F.lit(False)))).scalar()),
+         supply.agg(F.count_if(F.coalesce(c("vendor_count") > c("vendors_surveyed"), F.lit(False)))).scalar()),
         ("stocking_guides", "empty_products",
-         guides.agg(F.count_if(g("products").isNull() | (F.size(g("products")) == 0))).scalar()),
+         guides.agg(F.count_if(c("products").isNull() | (F.size(c("products")) == 0))).scalar()),
     ]
     spark = catalog.sparkSession
     rows = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule"),

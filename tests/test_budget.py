@@ -4,7 +4,6 @@ from decimal import Decimal
 
 import brute_force as bf
 import pytest
-from pyspark.sql import functions as F
 
 from stallwise.operators import budget
 from stallwise.plans import budget_jobs as bj
