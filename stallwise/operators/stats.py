@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stallwise.functions.lambdas import let
+
 ALPHA = 0.05
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
@@ -120,3 +122,100 @@ def correlation_labels(rho: Column, p: Column) -> tuple[Column, Column]:
     a = F.abs(rho)
     strength = F.when(sig, F.when(a > 0.6, "strong").when(a > 0.3, "moderate").otherwise("weak"))
     return direction, strength
+
+
+# In-row versions: each test's aggregated cells (bounded by the number of levels
+# squared, never by the number of responses) are gathered into one array and the
+# statistics are computed there, so a test costs two small aggregations.
+
+def _sum_n(cells: Column) -> Column:
+    return F.aggregate(cells, F.lit(0).cast("bigint"), lambda a, c: a + c["n"])
+
+
+def cell_arrays(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
+    """(by..., cells): the observed (x, y, n) cells of each group as one array."""
+    counts = df.groupBy(*by, F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*by).agg(F.collect_list(F.struct("x", "y", "n")).alias("cells"))
+
+
+def full_grid(cells: Column) -> Column:
+    """Every observed x level with every observed y level, missing pairs as n = 0."""
+    xs = F.array_sort(F.array_distinct(F.transform(cells, lambda c: c["x"])))
+    ys = F.array_sort(F.array_distinct(F.transform(cells, lambda c: c["y"])))
+    return F.flatten(F.transform(xs, lambda xv: F.transform(ys, lambda yv: F.struct(
+        xv.alias("x"), yv.alias("y"),
+        _sum_n(F.filter(cells, lambda c: (c["x"] == xv) & (c["y"] == yv))).alias("n")))))
+
+
+def chi_square_of_grid(grid: Column) -> Column:
+    """struct(n, statistic, df, p_value) of a full grid (see ``chi_square`` for the rules)."""
+    def with_margins(g: Column) -> Column:
+        total = _sum_n(g)
+        r = F.size(F.array_distinct(F.transform(g, lambda c: c["x"])))
+        k = F.size(F.array_distinct(F.transform(g, lambda c: c["y"])))
+        return F.struct(total.alias("total"), ((r - 1) * (k - 1)).alias("dof"), g.alias("g"))
+
+    def stat(m: Column) -> Column:
+        g, total, dof = m["g"], m["total"], m["dof"]
+
+        def term(c: Column) -> Column:
+            row_n = _sum_n(F.filter(g, lambda o: o["x"] == c["x"]))
+            col_n = _sum_n(F.filter(g, lambda o: o["y"] == c["y"]))
+            expected = row_n.cast("double") * col_n.cast("double") / total.cast("double")
+            return let(expected, lambda e: let(F.abs(c["n"] - e), lambda d: let(
+                F.when(dof == 1, d - F.least(F.lit(0.5), d)).otherwise(d), lambda cd: cd * cd / e)))
+
+        chi2 = F.aggregate(F.transform(g, term), F.lit(0.0), lambda a, t: a + t)
+        p = F.reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), dof.cast("double") / 2.0, chi2 / 2.0).cast("double")
+        return F.struct(total.alias("n"),
+                        F.when(dof == 0, F.lit(0.0)).otherwise(chi2).alias("statistic"),
+                        dof.cast("int").alias("df"),
+                        F.when(dof == 0, F.lit(1.0)).otherwise(p).alias("p_value"))
+
+    return let(let(grid, with_margins), stat)
+
+
+def spearman_of_cells(cells: Column) -> Column:
+    """struct(n, rho, p_value) from (x, y, n) cells of numeric codes; mid-ranks per distinct value."""
+    def ranks(axis: str) -> Column:
+        values = F.array_sort(F.array_distinct(F.transform(cells, lambda c: c[axis])))
+        counted = F.transform(values, lambda v: F.struct(
+            v.alias("v"), _sum_n(F.filter(cells, lambda c: c[axis] == v)).alias("cnt")))
+        return let(counted, lambda cs: F.transform(cs, lambda c, i: F.struct(
+            c["v"].alias("v"),
+            (F.aggregate(F.slice(cs, 1, i), F.lit(0).cast("bigint"), lambda a, u: a + u["cnt"]).cast("double")
+             + (c["cnt"].cast("double") + 1.0) / 2.0).alias("rank"))))
+
+    def moments(rx: Column, ry: Column) -> Column:
+        total = _sum_n(cells)
+
+        def rank_of(rs: Column, v: Column) -> Column:
+            return F.get(F.filter(rs, lambda r: r["v"] == v), 0)["rank"]
+
+        def body(t: Column) -> Column:
+            mean = (t.cast("double") + 1.0) / 2.0
+            parts = F.transform(cells, lambda c: let(
+                F.struct((rank_of(rx, c["x"]) - mean).alias("dx"), (rank_of(ry, c["y"]) - mean).alias("dy"),
+                         c["n"].cast("double").alias("w")),
+                lambda d: F.struct((d["w"] * d["dx"] * d["dy"]).alias("xy"), (d["w"] * d["dx"] * d["dx"]).alias("xx"),
+                                   (d["w"] * d["dy"] * d["dy"]).alias("yy"))))
+            zero = F.struct(F.lit(0.0).alias("xy"), F.lit(0.0).alias("xx"), F.lit(0.0).alias("yy"))
+            s = F.aggregate(parts, zero, lambda a, q: F.struct((a["xy"] + q["xy"]).alias("xy"),
+                                                               (a["xx"] + q["xx"]).alias("xx"),
+                                                               (a["yy"] + q["yy"]).alias("yy")))
+            return F.struct(t.alias("n"), s.alias("s"))
+
+        return let(total, body)
+
+    def finish(m: Column) -> Column:
+        s, n = m["s"], m["n"]
+        rho = F.when((s["xx"] > 0) & (s["yy"] > 0),
+                     F.least(F.lit(1.0), F.greatest(F.lit(-1.0), s["xy"] / F.sqrt(s["xx"] * s["yy"]))))
+        dof = n.cast("double") - 2.0
+        p = (F.when(rho.isNull() | (dof <= 0), F.lit(None).cast("double"))
+             .when(F.abs(rho) >= 1.0, F.lit(0.0))
+             .otherwise(F.reflect(F.lit(_BETA), F.lit("regularizedBeta"), F.lit(1.0) - rho * rho, dof / 2.0,
+                                  F.lit(0.5)).cast("double")))
+        return F.struct(n.alias("n"), rho.alias("rho"), p.alias("p_value"))
+
+    return let(let(ranks("x"), lambda rx: let(ranks("y"), lambda ry: moments(rx, ry))), finish)

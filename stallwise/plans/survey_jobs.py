@@ -151,25 +151,34 @@ def _test_pairs(rec: DataFrame) -> DataFrame:
     return rec.select(F.inline(pairs))
 
 
+def _test_cells(rec: DataFrame) -> DataFrame:
+    """(test, cells): each chi-square test's observed cells gathered into one bounded array."""
+    return stats.cell_arrays(_test_pairs(rec), "x", "y", by=["test"])
+
+
 def contingency_tables(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Cell counts of the three chi-square tests, zero cells included."""
     rec = _tests_input((inputs or Inputs(spark, data_dir)))
-    return stats.contingency(_test_pairs(rec), "x", "y", by=["test"]).select("test", "x", "y", "n")
+    return _test_cells(rec).select("test", F.inline(stats.full_grid(F.col("cells"))))
 
 
 def survey_significance_tests(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Three chi-square tests and the frequency-spend Spearman correlation."""
     rec = _tests_input((inputs or Inputs(spark, data_dir)))
-    chis = stats.chi_square(stats.contingency(_test_pairs(rec), "x", "y", by=["test"]), by=["test"])
+    chis = (_test_cells(rec)
+            .select("test", stats.chi_square_of_grid(stats.full_grid(F.col("cells"))).alias("c"))
+            .select("test", "c.*"))
     chis = chis.select("test", "n", "statistic", "df", "p_value",
                        stats.significance(F.col("p_value")).alias("significant"),
                        F.lit(None).cast("string").alias("direction"), F.lit(None).cast("string").alias("strength"))
-    coded = rec.select(exact_map(F.col("frequency"), FREQUENCY_CODES, 3).alias("fx"),
+    coded = rec.select(F.lit("frequency_vs_spend").alias("test"),
+                       exact_map(F.col("frequency"), FREQUENCY_CODES, 3).alias("fx"),
                        F.coalesce(exact_map(F.col("spend_band"), SPEND_MIDPOINTS, None),
                                   F.lit(UNKNOWN_SPEND_MIDPOINT)).alias("sy"))
-    sp = stats.spearman(coded, "fx", "sy")
+    sp = (stats.cell_arrays(coded, "fx", "sy", by=["test"])
+          .select("test", stats.spearman_of_cells(F.col("cells")).alias("s")).select("test", "s.*"))
     direction, strength = stats.correlation_labels(F.col("rho"), F.col("p_value"))
-    sp = sp.select(F.lit("frequency_vs_spend").alias("test"), "n", F.col("rho").alias("statistic"),
+    sp = sp.select("test", "n", F.col("rho").alias("statistic"),
                    F.lit(None).cast("int").alias("df"), "p_value",
                    stats.significance(F.col("p_value")).alias("significant"),
                    direction.alias("direction"), strength.alias("strength"))

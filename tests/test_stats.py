@@ -53,3 +53,24 @@ def test_significance_job_shape(spark, sf01):
     n = rows["frequency_vs_stockout"].n
     for t in ("frequency_vs_stockout", "college_vs_stationery", "stockout_vs_abandonment"):
         assert cells.filter(F.col("test") == t).agg(F.sum("n")).first()[0] == n
+
+
+@pytest.mark.parametrize("cells", [[[10, 20], [30, 40]], [[10, 5, 0], [5, 5, 5]], [[3, 4, 5]], [[1, 1], [1, 2]],
+                                   [[7, 0, 2], [0, 3, 9], [4, 4, 0]]])
+def test_in_row_chi_square_matches_joins(spark, cells):
+    t = _table(spark, cells)
+    want = stats.chi_square(t).first()
+    arr = t.filter("n > 0").groupBy().agg(F.collect_list(F.struct("x", "y", "n")).alias("cells"))
+    got = arr.select(stats.chi_square_of_grid(stats.full_grid(F.col("cells"))).alias("c")).first().c
+    assert (got.n, got.df) == (want.n, want.df)
+    assert got.statistic == pytest.approx(want.statistic, abs=1e-12)
+    assert got.p_value == pytest.approx(want.p_value, abs=1e-12)
+
+
+def test_in_row_spearman_matches_joins(spark):
+    xs, ys = [1, 1, 2, 3, 3, 5, 2, 2], [1, 2, 2, 2, 5, 4, 1, 3]
+    df = spark.createDataFrame(list(zip(xs, ys)), "x int, y int")
+    want = stats.spearman(df, "x", "y").first()
+    got = stats.cell_arrays(df, "x", "y", by=[]).select(stats.spearman_of_cells(F.col("cells")).alias("s")).first().s
+    assert got.rho == pytest.approx(want.rho, abs=1e-12)
+    assert got.p_value == pytest.approx(want.p_value, abs=1e-12)
