@@ -16,11 +16,17 @@ def _split(src_dir, name, dest, order_col, parts, replay_share=0.0):
     t = pq.read_table(f"{src_dir}/{name}.parquet").sort_by(order_col)
     n = t.num_rows
     bounds = [round(n * k / parts) for k in range(parts + 1)]
+    # The file source takes new files in modification-time order: give each part its own second.
+    base = 1_700_000_000
     for k in range(parts):
-        pq.write_table(t.slice(bounds[k], bounds[k + 1] - bounds[k]), f"{dest}/{name}_{k:02d}.parquet")
+        path = f"{dest}/{name}_{k:02d}.parquet"
+        pq.write_table(t.slice(bounds[k], bounds[k + 1] - bounds[k]), path)
+        os.utime(path, (base + k, base + k))
     if replay_share:
         step = max(1, int(1 / replay_share))
-        pq.write_table(t.take(list(range(0, n, step))), f"{dest}/{name}_{parts:02d}.parquet")
+        path = f"{dest}/{name}_{parts:02d}.parquet"
+        pq.write_table(t.take(list(range(0, n, step))), path)
+        os.utime(path, (base + parts, base + parts))
 
 
 def _rows(df, cols):
