@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stallwise.functions.rounding import py_round
 from stallwise.operators import catalog, demand, stock, supply
-from stallwise.operators.catalog import capped_recommendations, recommendation_lists
+from stallwise.operators.catalog import capped_recommendations, mean_plan_score, recommendation_lists
 from stallwise.plans import survey_jobs as sj
 from stallwise.plans.inputs import Inputs
 
@@ -144,8 +144,7 @@ def vendor_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("vendor_id")
               .agg(F.sort_array(F.collect_list(F.struct("alert_rank", "product", "current_stock", "restock_point",
                                                         "urgency", "restock_every"))).alias("alerts")))
-    total = F.aggregate("plan", F.lit(0.0), lambda acc, e: acc + e["demand_score"])
-    score = F.when(F.size("plan") > 0, py_round(total / F.size("plan").cast("double"), 1)).otherwise(F.lit(5.0))
+    score = mean_plan_score(F.col("plan"))
     products = F.transform("plan", lambda e: e.dropFields("sort_key", "product_key"))
     recs = capped_recommendations()
     return (lists.join(alerts, "vendor_id", "left").select(
