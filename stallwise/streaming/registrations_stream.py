@@ -2,7 +2,7 @@
 
 The set of taken emails is state: the starting registry plus every sign-up
 accepted so far, kept in the outcomes table under the shared folder.  A
-micro-batch is judged against that state and its own smaller seqs, and its
+micro-batch is decided against that state and its own smaller seqs, and its
 outcomes are appended keyed by seq, so a restart neither re-accepts nor
 loses a sign-up.
 """
@@ -34,8 +34,8 @@ def start_registration_stream(spark: SparkSession, data_dir: str, signups_dir: s
         stored = read_existing(spark, outcomes_path)
         if stored is not None:
             taken = taken.unionByName(stored.filter(F.col("outcome") == "accepted").select("email"))
-        judged = registry.registration_batch(fresh, registry_df, taken_emails=taken, id_base=id_base)
-        append_new(judged.select(*OUTCOME_COLUMNS), outcomes_path, "seq")
+        decided = registry.registration_batch(fresh, registry_df, taken_emails=taken, id_base=id_base)
+        append_new(decided.select(*OUTCOME_COLUMNS), outcomes_path, "seq")
 
     return (table_stream(spark, signups_dir, "registrations", files_per_batch)
             .writeStream.foreachBatch(process)
