@@ -185,3 +185,28 @@ def vendor_stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("urgency").isin("warning", "critical")).alias("below_point"),
         F.count_if(F.col("urgency") == "critical").alias("critical"))
     return agg.withColumn("share_below", F.col("below_point").cast("double") / F.col("pairs").cast("double"))
+
+
+def registry_supply_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed supply per supply category: how many registered vendors list its catalog product.
+
+    Each non-blank product entry is matched to the catalog; a vendor supplies a
+    category when one of its entries matches the category's product.  Set
+    against the calibrated ``vendor_count``, this shows where the calibration
+    has drifted from the registry.
+    """
+    i = Inputs(spark, data_dir)
+    entries, entries_catalog, _ = attach_reference(catalog.entry_rows(i.vendors), i.catalog_entries)
+    matched = (entries.select("vendor_id", catalog_match(F.col("entry"), entries_catalog)["matched_key"].alias("product"))
+               .filter(F.col("product").isNotNull()).distinct())
+    listing = (i.dims.supply.select("category", "ord", "product").join(matched, "product")
+               .groupBy("category").agg(F.count_distinct("vendor_id").alias("vendors_listing")))
+    total = i.vendors.agg(F.count(F.lit(1))).scalar()
+    return (i.dims.supply.select("category", "ord", "vendor_count", "vendors_surveyed")
+            .join(listing, "category", "left")
+            .select("category", "ord", F.coalesce("vendors_listing", F.lit(0)).cast("bigint").alias("vendors_listing"),
+                    total.alias("vendors_total"),
+                    F.try_divide(F.coalesce("vendors_listing", F.lit(0)).cast("double"), total.cast("double"))
+                    .alias("listing_share"),
+                    F.try_divide(F.col("vendor_count").cast("double"), F.col("vendors_surveyed").cast("double"))
+                    .alias("calibrated_share")))
