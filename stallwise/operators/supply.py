@@ -33,27 +33,34 @@ def stockout_penalty(profiles: DataFrame) -> DataFrame:
                     ((F.col("mean_stockout_risk") - 1.0) / 4.0 * 0.6).alias("penalty"))
 
 
-def supply_gaps(supply: DataFrame, scores: DataFrame) -> DataFrame:
-    """Demand against calibrated supply per category, with a recommendation.
+def supply_gaps(supply: DataFrame, scores: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Demand against calibrated supply per category (per ``by`` group), with a recommendation.
 
-    ``scores`` holds (product, demand_score); a category whose product is not
-    scored gets demand 0.
+    ``scores`` holds (by..., product, demand_score); a category whose product
+    is not scored gets demand 0.
     """
-    demand = scores.select(F.col("product"), F.col("demand_score").alias("d"))
+    by = by or []
+    if by:
+        # Every category for every group: the (size-checked, few-row) supply list is inlined and exploded.
+        cols = supply.columns
+        rows = supply.agg(F.collect_list(F.struct(*cols)).alias("s")).scalar()
+        supply = (scores.select(*by).distinct().withColumn("_s", rows)
+                  .select(*by, F.explode("_s").alias("s")).select(*by, *[F.col(f"s.{c}").alias(c) for c in cols]))
+    demand = scores.select(*by, F.col("product"), F.col("demand_score").alias("d"))
     supply_score = py_round(F.try_divide(F.col("vendor_count").cast("double"),
                                          F.col("vendors_surveyed").cast("double"))
                             * F.col("adequacy") * 10.0, 2)
-    gaps = (supply.join(demand, "product", "left")
-            .select("category", "ord",
+    gaps = (supply.join(demand, by + ["product"], "left")
+            .select(*by, "category", "ord",
                     F.coalesce("d", F.lit(0.0)).alias("demand_score"),
                     supply_score.alias("supply_score")))
     gaps = gaps.withColumn("gap", py_round(F.col("demand_score") - F.col("supply_score"), 2))
     rec = (F.when(F.col("gap") > GAP_THRESHOLD, ADD)
            .when(F.col("gap") < -GAP_THRESHOLD, REDUCE).otherwise(MAINTAIN))
-    w = Window.orderBy(F.col("gap").desc(), F.col("ord"))
+    w = Window.partitionBy(*by).orderBy(F.col("gap").desc(), F.col("ord"))
     return (gaps.withColumn("recommendation", rec)
             .withColumn("is_largest", F.row_number().over(w) == 1)
-            .select("category", "ord", "demand_score", "supply_score", "gap",
+            .select(*by, "category", "ord", "demand_score", "supply_score", "gap",
                     "recommendation", "is_largest"))
 
 

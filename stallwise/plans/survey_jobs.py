@@ -226,6 +226,17 @@ def supply_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.supply_gaps(i.dims.supply, scores)
 
 
+def campus_supply_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply gap table per campus: each campus's own demand scores against the calibrated supply.
+
+    Shows where one campus needs more of a category even when the campus-wide
+    table says to keep stock as it is.
+    """
+    i = Inputs(spark, data_dir)
+    scores = demand.demand_scores(i.kept, i.dims.catalog, by=["campus"]).select("campus", "product", "demand_score")
+    return supply.supply_gaps(i.dims.supply, scores, by=["campus"])
+
+
 def restock_points_by_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restock point of every stocking-guide product."""
     return supply.restock_points_by_cadence(Inputs(spark, data_dir).dims.guides)

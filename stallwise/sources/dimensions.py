@@ -71,4 +71,5 @@ def load_dimensions(spark: SparkSession, data_dir: str, check: bool = True) -> D
     if check:
         check_bounded(dims.catalog, "demand_catalog")
         check_bounded(dims.profiles, "store_profiles")
+        check_bounded(dims.supply, "supply_categories")
     return dims

@@ -135,3 +135,18 @@ def test_supply_gap_report(spark, any_dir):
     for r in rows:
         want = "ADD / INCREASE STOCK" if r.gap > 0.5 else "REDUCE STOCK" if r.gap < -0.5 else "MAINTAIN"
         assert r.recommendation == want
+
+
+def test_campus_gap_law(spark, sf01):
+    from stallwise.operators.demand import demand_scores
+    from stallwise.operators.supply import supply_gaps
+    kept = sj.respondents_ingest(spark, sf01)
+    campus = kept.select("campus").distinct().first().campus
+    catalog = spark.read.parquet(f"{sf01}/demand_catalog.parquet")
+    supply = spark.read.parquet(f"{sf01}/supply_categories.parquet")
+    one = supply_gaps(supply, demand_scores(kept.filter(F.col("campus") == campus), catalog)
+                      .select("product", "demand_score")).collect()
+    per = (sj.campus_supply_gap_report(spark, sf01).filter(F.col("campus") == campus).drop("campus").collect())
+    assert sorted(map(tuple, one)) == sorted(map(tuple, per))
+    counts = sj.campus_supply_gap_report(spark, sf01).groupBy("campus").agg(F.sum(F.col("is_largest").cast("int")))
+    assert all(r[1] == 1 for r in counts.collect())
