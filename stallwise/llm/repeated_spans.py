@@ -114,7 +114,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {2 * GRAM}")
     body = F.coalesce(F.col("text"), F.lit(""))
     keyed = docs.withColumn("_text", F.xxhash64(body))
-    # Copies of a text are one row from here on. Their shuffle is the only one that moves whole texts; Spark reuses it.
+    # Copies of a text are one row from here on. Their shuffle is the only one that moves whole texts. Spark reuses it as
+    # long as every step takes all its columns.
     texts = keyed.groupBy("_text").agg(F.first(body).alias("body"), F.count("*").alias("copies"))
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                          pa.array(digit)], ["_text", "first", "n", "digit"])
 
     long_texts = texts.where(F.octet_length("body") >= length)
-    runs = long_texts.select("_text", "body").mapInArrow(find_runs, "_text long, first long, n long, digit long")
+    runs = long_texts.mapInArrow(find_runs, "_text long, first long, n long, digit long")
     shared = runs.groupBy("digit").agg(F.count("*").alias("times")).where("times > 1")
     open_runs = (runs.join(shared, "digit").groupBy("_text")
                  .agg(F.collect_list(F.struct("first", "n", "digit", (F.col("times") > CROWDED).alias("crowded")))
@@ -173,7 +174,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         if met:
             yield sent()
 
-    rows = texts.join(open_runs, "_text").select("_text", "body", "runs").mapInArrow(cut_rows, row_type)
+    rows = texts.join(open_runs, "_text").select("_text", "body", "runs", "copies").mapInArrow(cut_rows, row_type)
 
     def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
