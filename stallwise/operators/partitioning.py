@@ -5,31 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_width(df: DataFrame) -> int:
-    """Shuffle-partition count, capped at three tasks per available core."""
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, 3 * spark.sparkContext.defaultParallelism))
-
-
 def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` into ``spread_width`` partitions.
-
-    Plan allocation is CPU-bound while its input is small in bytes, so
-    size-based partitioning (file splits, adaptive coalescing) would pack many
-    rows into one task.  A fixed count keeps the
-    work spread, and a following de-duplication on the same key reuses this
-    partitioning instead of shuffling again.
-    """
-    return df.repartition(spread_width(df), key)
-
-
-def spread_if_narrow(df: DataFrame, key: str) -> DataFrame:
-    """``spread_by_key`` only when the input has fewer partitions than ``spread_width``.
+    """Hash-partition by ``key`` into the configured number of shuffle partitions.
 
-    A large registry read from many files is already spread by its splits and
-    is left alone; a small one (a single file) is spread before CPU-heavy
-    per-row work.
+    Plans and vendor lists are small in bytes but take long per row, so partitions sized by bytes (file splits, adaptive
+    coalescing) would pack many rows into one task. A fixed count keeps the work spread, and a following
+    de-duplication on the same key reuses this partitioning instead of shuffling again.
     """
-    n = spread_width(df)
-    return df.repartition(n, key) if df.rdd.getNumPartitions() < n else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -92,7 +92,7 @@ def spend_band(c: Column) -> Column:
     """Daily spend band 1 to 5 from the punctuation-free answer; null when unknown."""
     v = trim_ws(strip_punct(c))
     low = F.lower(v)
-    return (F.when(low.contains("less") | v.startswith("Less"), 1)
+    return (F.when(low.contains("less"), 1)
             .when(v.contains("500") & v.contains("1"), 2)
             .when(v.contains("1001") | (v.contains("1") & v.contains("2000")), 3)
             .when(v.contains("2001") | (v.contains("2") & v.contains("3000")), 4)

@@ -3,6 +3,7 @@
 import brute_force as bf
 from pyspark.sql import functions as F
 
+from stallwise.operators import survey
 from stallwise.operators.demand import demand_scores
 from stallwise.plans import survey_jobs as sj
 from tests_helpers import approx_equal
@@ -83,30 +84,14 @@ def test_distributions(spark, any_dir):
     assert f.abandoned == sum(r["abandonment"] in ("Yes - once", "Yes - multiple times") for r in rec)
 
 
-def test_frequency_labels(spark, any_dir):
-    import re
-    from collections import Counter
-    kept = bf.kept_respondents(any_dir)
-    labels = Counter()
-    for r in kept:
-        v = r["buy_frequency"]
-        if v is None:
-            continue
-        c = re.sub(r"[^\w\s/]", "", v).strip()
-        low = c.lower()
-        if "every day" in low or "everyday" in low:
-            c = "Every day"
-        elif "4" in c:
-            c = "4-5 times a week"
-        elif "2" in c:
-            c = "2-3 times a week"
-        elif "once" in low:
-            c = "Once a week"
-        elif "rarely" in low:
-            c = "Rarely"
-        labels[c] += 1
-    got = {r.label: r["count"] for r in sj.frequency_distribution(spark, any_dir).collect()}
-    assert got == dict(labels)
+def test_frequency_labels(spark):
+    # Answers made up for this test, with the label each must get.
+    answers = {"Every day!": "Every day", "EVERYDAY": "Every day", "4-5 times a week": "4-5 times a week",
+               "about 4": "4-5 times a week", "2 or 3 times": "2-3 times a week", "Once, weekly": "Once a week",
+               "only rarely...": "Rarely", "On/off?": "On/off", "  never ": "never"}
+    rows = spark.createDataFrame(list(answers.items()), "answer string, want string")
+    got = rows.select("answer", survey.frequency_label(F.col("answer")).alias("label")).collect()
+    assert {r.answer: r.label for r in got} == answers
 
 
 def test_top_lists(spark, any_dir):

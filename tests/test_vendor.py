@@ -50,18 +50,22 @@ def test_latest_stock_matches_oracle(spark, any_dir):
         assert g.counted_at.timestamp() == w["counted_at"].timestamp()
 
 
-def test_alerts_follow_rules(spark, any_dir):
-    alerts = vj.vendor_restock_alerts(spark, any_dir).collect()
-    order = {"critical": 0, "warning": 1, "ok": 2, "unknown": 3}
-    by_vendor = {}
-    for a in alerts:
-        by_vendor.setdefault(a.vendor_id, []).append(a)
-        assert a.urgency == bf.urgency(a.current_stock, a.restock_point)
-    for rows in by_vendor.values():
-        rows.sort(key=lambda a: a.alert_rank)
-        assert [a.alert_rank for a in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
-        keys = [order[a.urgency] for a in rows]
-        assert keys == sorted(keys)
+def test_alerts_match_oracle(spark, any_dir):
+    catalog, profiles = bf.load(any_dir, "demand_catalog"), bf.load(any_dir, "store_profiles")
+    stock, want = bf.latest_stock(bf.load(any_dir, "stock_counts")), {}
+    for v in bf.load(any_dir, "vendor_accounts").to_dict("records"):
+        rows = []
+        for p in bf.vendor_plan(v, catalog, profiles):
+            now = stock.get((v["vendor_id"], p["product"].lower().strip()), {}).get("current_stock")
+            how = bf.urgency(now, p["restock_point"])
+            if how != "ok" or p["demand_score"] >= 6:
+                rows.append((["critical", "warning", "ok", "unknown"].index(how), p["rank"], p["product"], now,
+                             p["restock_point"], how, p["restock_every"]))
+        for place, row in enumerate(sorted(rows, key=lambda r: r[:2])[:5], 1):
+            want[v["vendor_id"], place] = row[2:]
+    got = {(a.vendor_id, a.alert_rank): (a.product, a.current_stock, a.restock_point, a.urgency, a.restock_every)
+           for a in vj.vendor_restock_alerts(spark, any_dir).collect()}
+    assert got and got == want
 
 
 def test_quarantine_and_lag(spark, any_dir):
