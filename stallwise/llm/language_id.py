@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -46,33 +46,42 @@ class LanguageModel:
     grams: dict[str, int]
     table: np.ndarray
     remembered: dict[str, int] = field(default_factory=dict)
-    rows: list[np.ndarray] = field(default_factory=list)
+    scores: np.ndarray | None = None
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def known_pieces(self, word: str) -> list[int]:
+        """The word itself if it is known, else its longest known n-grams, all of one length."""
         if word in self.words:
-            return self.table[self.words[word]]
+            return [self.words[word]]
         for _, same_size in groupby(grams_of(word), key=lambda pair: pair[0]):
-            found = [self.grams[g] for _, g in same_size if g in self.grams]
-            if found:
-                return self.table[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+            if found := [self.grams[g] for _, g in same_size if g in self.grams]:
+                return found
+        return []
+
+    def remember(self, words: set[str]) -> None:
+        """Score new words: each is the mean of its known pieces, or says nothing if it has none."""
+        if self.scores is None or len(self.remembered) + len(words) > len(self.scores):
+            self.remembered.clear()
+            self.scores = np.zeros((max(REMEMBERED_WORDS, len(words)), len(self.languages)))
+        new = [w for w in words if w not in self.remembered]
+        pieces = [self.known_pieces(w) for w in new]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        rows = np.arange(len(self.remembered), len(self.remembered) + len(new))
+        self.remembered.update(zip(new, rows.tolist()))
+        self.scores[rows] = 0
+        if some := sizes[sizes > 0].tolist():
+            flat = np.fromiter(chain.from_iterable(pieces), np.int64, sum(some))
+            sums = np.add.reduceat(self.table[flat], np.cumsum([0, *some[:-1]]), axis=0)
+            self.scores[rows[sizes > 0]] = sums / np.array(some)[:, None]
 
     def text_scores(self, text: str) -> tuple[np.ndarray, int]:
         """Summed log frequencies of a text's words, and how many words it has."""
         total, n = np.zeros(len(self.languages)), 0
         for start in range(0, len(text), BLOCK_CHARS):
             words = WORDS.findall(text[start:start + BLOCK_CHARS].lower())
-            if len(self.remembered) > REMEMBERED_WORDS:
-                self.remembered.clear()
-                self.rows.clear()
-            for word in set(words).difference(self.remembered):
-                self.remembered[word] = len(self.rows)
-                self.rows.append(self.word_scores(word))
-            if words:
-                seen, times = np.unique(np.fromiter(map(self.remembered.__getitem__, words), np.int64, len(words)),
-                                        return_counts=True)
-                total += times @ np.array([self.rows[i] for i in seen])
-                n += len(words)
+            self.remember(set(words))
+            rows = np.fromiter(map(self.remembered.__getitem__, words), np.int64, len(words))
+            total += self.scores[rows].sum(axis=0)
+            n += len(words)
         return total, n
 
     def predict(self, text: str | None) -> tuple[str, float]:
