@@ -92,6 +92,8 @@ class SmallWorld:
         at = np.zeros((len(queries), 1), np.int64)
         for layer in self.layers[:0:-1]:
             at, _ = self._search(layer, queries, at, 4, len(layer))
+        at = np.sort(np.where(at < linked, at, 0), axis=1)  # what the layer above found may not be linked here yet
+        at[:, 1:][at[:, 1:] == at[:, :-1]] = -1
         return self._search(self.layers[0], queries, at, beam, linked)
 
     def _search(self, layer, queries, at, beam, size) -> tuple[np.ndarray, np.ndarray]:

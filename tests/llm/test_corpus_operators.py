@@ -189,3 +189,10 @@ def test_neighbours_match_brute_force(table):
         best = sorted((-s, i) for i, s in enumerate(exact[q]) if i != q)[:10]
         hit += len({i for _, i in best} & {r.vec_id for r in nearest})
     assert hit / (10 * len(found)) >= 0.9
+
+
+def test_graph_whose_upper_layer_exceeds_a_block():
+    points = np.random.default_rng(8).normal(size=(4000, 16)).astype("float32")
+    found = neighbours.SmallWorld(points).search(points[:100], 96)
+    exact = np.argsort(-(points[:100] @ points.T), axis=1)[:, :20]
+    assert sum(len(set(a) & set(b)) for a, b in zip(exact.tolist(), found.tolist())) / 2000 >= 0.9
