@@ -14,6 +14,8 @@ URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
              ("block", "net/fr/"))
 TOKEN_LIMIT = 512
 GOOD_SCORE = 0.7
+#: Vectors in a shard's graph, which one task holds in memory, and shards that are searched side by side at least.
+SHARD_VECTORS, LEAST_SHARDS = 250_000, 16
 #: A document is contaminated if at least one in this many of its words is in benchmark text.
 CONTAMINATED_WORDS = 20
 
@@ -100,9 +102,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all others.
 
-    There is one shard for each shuffle partition, so the cluster's own setting decides how far the work spreads.
+    The number of shards follows that of the vectors: every query brings results from each shard, so more shards than
+    memory and parallel work call for would only add rows to merge.
     """
     vectors = read(spark, data_dir, "embeddings")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(LEAST_SHARDS, vectors.count() // SHARD_VECTORS + 1)
     index = neighbours.build_index(vectors, shards)
     return neighbours.nearest(index, vectors.where("vec_id % 20 = 0"), shards)
