@@ -97,15 +97,17 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 2_000, vocabulary: in
                        grams: int = 20_000) -> LanguageModel:
     """Learn from ``docs.text`` and ``docs.lang``; rows without either are left out.
 
-    About ``sample_rows`` documents of each language are read (chosen by hash, the same in every run). The model keeps
+    About ``sample_rows`` documents of each language are read, chosen by a hash of id (if there is one) and text, so that
+    copies of one text are not chosen all together; the same ones in every run. The model keeps
     the ``vocabulary`` commonest words and the ``grams`` commonest n-grams of each length and language.
     """
     labelled = docs.where("lang is not null and text is not null")
     rows = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(rows)
+    key = F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns])
     chosen = F.lit(False)
     for lang in languages:
-        chosen = chosen | (F.col("lang") == lang) & sampled(F.xxhash64("text"), sample_rows, rows[lang])
+        chosen = chosen | (F.col("lang") == lang) & sampled(key, sample_rows, rows[lang])
 
     def table_of(counts: Counter[tuple[str, int, str]]) -> pa.RecordBatch:
         columns = list(zip(*((*key, n) for key, n in counts.items()))) or [[]] * 4
