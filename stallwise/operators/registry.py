@@ -44,19 +44,23 @@ def validate_registrations(regs: DataFrame) -> DataFrame:
 def registration_outcomes(regs: DataFrame, taken_emails: DataFrame) -> DataFrame:
     """Outcome per sign-up: its validation error, email_taken or accepted.
 
-    ``taken_emails`` has one column ``email`` (the registry's stored emails).
+    ``taken_emails`` has a column ``email`` (the registry's stored emails) and may have ``until``, the time from
+    which that email is free again (null: never).
     An email is also taken when an accepted sign-up with a smaller seq used it;
     so among valid sign-ups for a free email the smallest seq is accepted and
     the rest are taken.
     """
     r = regs.withColumn("error", registration_error(regs)).withColumn("email_key", norm_key(F.col("email")))
-    stored = taken_emails.select(F.col("email").alias("email_key")).filter(F.col("email_key").isNotNull()).distinct()
-    r = r.join(stored.withColumn("_stored", F.lit(True)), "email_key", "left")
-    free_valid = r.filter(F.col("error").isNull() & F.col("_stored").isNull())
+    until = F.col("until") if "until" in taken_emails.columns else F.lit(None).cast("timestamp")
+    stored = (taken_emails.filter(F.col("email").isNotNull()).groupBy(F.col("email").alias("email_key"))
+              .agg(F.bool_or(until.isNull()).alias("_always"), F.max(until).alias("_until")))
+    held = F.coalesce(F.col("_always") | (F.col("_until") > F.col("submitted_at")), F.col("_always").isNotNull())
+    r = r.join(stored, "email_key", "left").withColumn("_stored", held).drop("_always", "_until")
+    free_valid = r.filter(F.col("error").isNull() & ~F.col("_stored"))
     first = free_valid.groupBy("email_key").agg(F.min("seq").alias("_first_seq"))
     r = r.join(first, "email_key", "left")
     outcome = (F.when(F.col("error").isNotNull(), F.col("error"))
-               .when(F.col("_stored").isNotNull(), "email_taken")
+               .when(F.col("_stored"), "email_taken")
                .when(F.col("seq") == F.col("_first_seq"), "accepted")
                .otherwise("email_taken"))
     return r.withColumn("outcome", outcome).drop("_stored", "_first_seq")
@@ -154,6 +158,42 @@ def registry_after_removals(vendors: DataFrame, removals: DataFrame) -> DataFram
     return vendors.join(removals.select("vendor_id").distinct(), "vendor_id", "left_anti")
 
 
+def replay_changes(vendors: DataFrame, regs: DataFrame, updates: DataFrame, removals: DataFrame) -> DataFrame:
+    """The registry after all sign-ups, product-list updates and removals.
+
+    A stored vendor holds its email until its first removal request; sign-ups after that may take it. Updates and
+    removals change stored vendors only. ``origin`` tells stored vendors from sign-ups, ``source_id`` is the vendor id
+    or the sign-up's seq.
+    """
+    leaving = removals.groupBy("vendor_id").agg(F.min("requested_at").alias("until"))
+    emails = vendors.select("vendor_id", "email").join(leaving, "vendor_id", "left").select("email", "until")
+    signups = registration_batch(regs, vendors, taken_emails=emails).filter(F.col("outcome") == "accepted")
+    stored = merge_product_updates(registry_after_removals(vendors, removals), updates)
+    columns = ["vendor_id", "name", "email", "store_name", "store_type", "products", "created_at"]
+    return (stored.select(F.lit("stored").alias("origin"), F.col("vendor_id").alias("source_id"), *columns)
+            .unionByName(signups.select(F.lit("signup").alias("origin"), F.col("seq").alias("source_id"), *columns)))
+
+
+def basket_overlap(vendors: DataFrame) -> DataFrame:
+    """How often two products stand in one vendor's list, against how often chance would put them there.
+
+    Pairs are formed inside each list and summed before the shuffle, so a popular product gathers counts, not vendors.
+    """
+    names = F.filter(F.transform("products", norm_key), lambda p: p != "")
+    lists = vendors.select(F.array_distinct(names).alias("items")).filter(F.size("items") > 0)
+    listed = lists.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("vendors"))
+    both = (lists.select("items", F.explode("items").alias("product_a"))
+            .select("product_a", F.explode(F.filter("items", lambda p: p > F.col("product_a"))).alias("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("vendors_both")))
+    total = lists.agg(F.count(F.lit(1))).scalar()
+    share = lambda of: F.col("vendors_both") / F.col(of)
+    return (both.join(listed.toDF("product_a", "vendors_a"), "product_a")
+            .join(listed.toDF("product_b", "vendors_b"), "product_b")
+            .select("product_a", "product_b", "vendors_a", "vendors_b", "vendors_both",
+                    share("vendors_a").alias("share_of_a"), share("vendors_b").alias("share_of_b"),
+                    (F.col("vendors_both") * total / (F.col("vendors_a") * F.col("vendors_b"))).alias("lift")))
+
+
 def iso_utc(ts: Column) -> Column:
     """ISO-8601 text in UTC with microseconds and offset; '' when null."""
     text = F.concat(F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),

@@ -47,7 +47,14 @@ def budget_plan_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per allocated plan."""
-    return summaries_of(Inputs(spark, data_dir)).drop("received_at", "profile_type", "alloc")
+    return summaries_of(Inputs(spark, data_dir)).drop("received_at", "profile_type", "alloc", "body")
+
+
+def stored_plan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid plan as one document: request, purchases, suggestions for deferred items, totals and advice."""
+    return budget.plan_documents(summaries_of(Inputs(spark, data_dir))).select(
+        "plan_id", "vendor_id", F.col("received_at").alias("created_at"), "budget", "items", "buy_now", "suggestions",
+        "spent", "remaining", "utilisation", "deferred_cost", "amount_to_save", "advice_case", "advice")
 
 
 def deferred_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ PLAN_SUMMARY_COLUMNS = ["plan_id", "vendor_id", "budget", "spent", "remaining",
 
 
 def stored_plans(validated: DataFrame, catalog, profiles) -> DataFrame:
-    """Valid plans with request body, result totals, item decisions and a date partition."""
+    """Valid plans as complete documents: request, totals, item decisions, suggestions, advice and a date partition."""
     allocated = budget.allocate_plans(validated, catalog, profiles)
-    summaries = budget.plan_summaries(allocated)
-    bodies = validated.select("plan_id", "body")
-    return (summaries.join(bodies, "plan_id")
+    return (budget.plan_documents(budget.plan_summaries(allocated))
             .withColumn("plan_date", utc_date(F.col("received_at")))
-            .select(*PLAN_SUMMARY_COLUMNS, "received_at", "profile_type", "body", "alloc", "plan_date"))
+            .select(*PLAN_SUMMARY_COLUMNS, "received_at", "profile_type", "body", "alloc", "suggestions",
+                    "advice_case", "advice", "plan_date"))
 
 
 def rejected_plans(validated: DataFrame) -> DataFrame:

@@ -156,3 +156,31 @@ SIGNUP_DAILY_SQL = f"""{_SIGNUP_OUTCOMES}
 SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, outcome, count(*) AS signups
 FROM o GROUP BY 1, 2
 """
+
+
+def registry_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor registry brought up to date from all sign-ups, product-list updates and removals."""
+    i = Inputs(spark, data_dir)
+    return registry.replay_changes(i.vendors, i.table("registrations"), i.table("product_updates"),
+                                   i.table("vendor_removals"))
+
+
+def vendor_basket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that vendors list together, to suggest what to stock beside what."""
+    return registry.basket_overlap(Inputs(spark, data_dir).vendors)
+
+
+BASKET_OVERLAP_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT vendor_id, regexp_replace(lower(p), '^\s+|\s+$', '', 'g') AS product
+  FROM (SELECT vendor_id, unnest(products) AS p FROM vendor_accounts)
+  WHERE regexp_replace(p, '^\s+|\s+$', '', 'g') <> ''),
+n AS (SELECT product, count(*) AS vendors FROM listed GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS vendors_both
+  FROM listed a JOIN listed b ON a.vendor_id = b.vendor_id AND a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, a.vendors AS vendors_a, b.vendors AS vendors_b, vendors_both,
+       vendors_both / a.vendors AS share_of_a, vendors_both / b.vendors AS share_of_b,
+       vendors_both * (SELECT count(DISTINCT vendor_id) FROM listed) / (a.vendors * b.vendors) AS lift
+FROM pairs JOIN n a ON a.product = product_a JOIN n b ON b.product = product_b
+"""
