@@ -7,10 +7,10 @@ character n-grams that are known, down to single characters. The language with t
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,12 +29,14 @@ REMEMBERED_WORDS = 200_000
 SMOOTHING = 0.1
 
 
-def grams_of(word: str) -> Iterator[tuple[int, str]]:
-    """Character n-grams of a word with a space at both ends, the longest first, each with its length."""
-    marked = f" {word} "
-    for size in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-        for i in range(len(marked) - size + 1):
-            yield size, marked[i:i + size]
+def gram_rows(words: DataFrame) -> DataFrame:
+    """A row for every character n-gram of every word (``piece``) with a space at both ends."""
+    marked = F.concat(F.lit(" "), "piece", F.lit(" "))
+    sizes = F.explode(F.sequence(F.lit(1), F.least(F.length("marked"), F.lit(LONGEST_GRAM))))
+    starts = F.explode(F.sequence(F.lit(1), F.length("marked") - F.col("size") + 1))
+    return (words.select("lang", "n", marked.alias("marked")).select("*", sizes.alias("size"))
+            .select("*", starts.alias("at"))
+            .select("lang", "size", F.substring("marked", F.col("at"), F.col("size")).alias("piece"), "n"))
 
 
 @dataclass
@@ -52,8 +54,9 @@ class LanguageModel:
         """The word itself if it is known, else its longest known n-grams, all of one length."""
         if word in self.words:
             return [self.words[word]]
-        for _, same_size in groupby(grams_of(word), key=lambda pair: pair[0]):
-            if found := [self.grams[g] for _, g in same_size if g in self.grams]:
+        marked, grams = f" {word} ", self.grams
+        for size in range(min(LONGEST_GRAM, len(marked)), 0, -1):
+            if found := [grams[g] for i in range(len(marked) - size + 1) if (g := marked[i:i + size]) in grams]:
                 return found
         return []
 
@@ -109,28 +112,21 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 2_000, vocabulary: in
     for lang in languages:
         chosen = chosen | (F.col("lang") == lang) & sampled(key, sample_rows, rows[lang])
 
-    def table_of(counts: Counter[tuple[str, int, str]]) -> pa.RecordBatch:
-        columns = list(zip(*((*key, n) for key, n in counts.items()))) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            columns, (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "size", "piece", "n"])
-
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield table_of(Counter((lang, 0, word) for lang, text in zip(*(c.to_pylist() for c in batch.columns))
-                                   for word in WORDS.findall(text.lower())))
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[tuple[str, int, str]] = Counter()
-            for lang, _, word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                for size, gram in grams_of(word):
-                    counts[lang, size, gram] += n
-            yield table_of(counts)
+            counts: dict[str, Counter[str]] = defaultdict(Counter)
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[lang].update(WORDS.findall(text.lower()))
+            for lang, of_word in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(of_word), pa.string()), pa.array([0] * len(of_word), pa.int32()),
+                     pa.array(of_word.keys(), pa.string()), pa.array(of_word.values(), pa.int64())],
+                    ["lang", "size", "piece", "n"])
 
     schema = "lang string, size int, piece string, n long"
     add_up = lambda df: df.groupBy("lang", "size", "piece").agg(F.sum("n").alias("n"))
     words = add_up(labelled.where(chosen).select("lang", "text").mapInArrow(count_words, schema)).checkpoint()
-    counts = words.union(add_up(words.mapInArrow(count_grams, schema))).checkpoint()
+    counts = words.union(add_up(gram_rows(words))).checkpoint()
     commonest = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "piece")
     known = (counts.withColumn("place", F.row_number().over(commonest))
              .where(F.col("place") <= F.when(F.col("size") == 0, vocabulary).otherwise(grams))
