@@ -66,19 +66,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         "message_id", "parent_id",
         F.array_join(F.transform(of_level(0), lambda p: p.body), "\n\n").alias("text")).checkpoint()
     trail = replies.where("parent_id is not null").select(
-        "message_id", F.col("parent_id").alias("above"), F.lit(1).alias("depth"))
+        "message_id", F.col("parent_id").alias("above"), F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
     finished = replies.where("parent_id is null").select(
-        "message_id", F.col("message_id").alias("above"), F.lit(0).alias("depth"))
-    while True:  # each pass doubles the length of the steps
+        "message_id", F.col("message_id").alias("above"), F.lit(0).alias("depth"), F.lit(True).alias("arrived"))
+    # Each pass doubles the length of the steps. Messages that have arrived at a beginning only show others the way.
+    while not trail.where("not arrived").isEmpty():
         higher = trail.select(F.col("message_id").alias("above"), F.col("above").alias("top"),
-                              F.col("depth").alias("more"))
-        moved = trail.join(higher, "above", "left").select(
+                              F.col("depth").alias("more"), F.col("arrived").alias("at_beginning"))
+        moved = trail.where("not arrived").join(higher, "above", "left").select(
             "message_id", F.coalesce("top", "above").alias("above"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("going"))
-        moved = moved.checkpoint()
-        trail = moved.drop("going")
-        if moved.where("going").isEmpty():
-            break
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("at_beginning", F.lit(True)).alias("arrived"))
+        trail = trail.where("arrived").union(moved).checkpoint()
     placed = trail.union(finished)
     return (replies.join(placed, "message_id")
             .select(F.col("above").alias("conversation_id"), "depth", "message_id", "parent_id", "text")

@@ -169,6 +169,15 @@ def test_conversations_from_quotes(table):
     assert quoting.link_quotations(table("message_id long, text string", (1, "a")).limit(0)).collect() == []
 
 
+def test_long_and_short_chains_of_answers(table):
+    """Made-up mail: one chain of 40 answers, and ten answers to its third message."""
+    rows = [(0, "word 0")] + [(i, f"word {i}\n\n> word {i - 1}") for i in range(1, 41)]
+    rows += [(i, f"word {i}\n\n> word 2") for i in range(50, 60)]
+    got = {r.message_id: (r.conversation_id, r.depth, r.parent_id)
+           for r in quoting.link_quotations(table("message_id long, text string", *rows)).collect()}
+    assert got == {0: (0, 0, None)} | {i: (0, i, i - 1) for i in range(1, 41)} | {i: (0, 3, 2) for i in range(50, 60)}
+
+
 def test_neighbours_match_brute_force(table):
     random_ = np.random.default_rng(4)
     points = random_.normal(size=(900, 12)).astype("float32") * random_.uniform(0.5, 2, (900, 1)).astype("float32")
