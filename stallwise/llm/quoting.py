@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.lambdas import let
+
 MARKS = r"^(?:\s*>)*"
 #: The line above a quote that names its author, such as "On Monday Ada wrote:".
 INTRODUCTION = r"(?i)^.{0,200}\bwrote:\s*$"
@@ -27,9 +29,10 @@ def passages(text: Column) -> Column:
     lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
         quote_level(line).alias("level"), F.regexp_replace(line, MARKS + r"\s?", "").alias("body")))
     told = F.filter(lines, lambda x: ~((x.level == 0) & x.body.rlike(INTRODUCTION)))
-    numbered = F.transform(told, lambda x, i: F.struct(
+    numbered = let(told, lambda all_told: F.transform(all_told, lambda x, i: F.struct(
         x.level.alias("level"), x.body.alias("body"),
-        ((i > 0) & (F.get(told, i - 1).level == x.level) & (F.trim(F.get(told, i - 1).body) != "")).alias("goes_on")))
+        ((i > 0) & (F.get(all_told, i - 1).level == x.level) & (F.trim(F.get(all_told, i - 1).body) != ""))
+        .alias("goes_on"))))
     kept = F.filter(numbered, lambda x: F.trim(x.body) != "")
     # Lines that go on are glued to the one before with a mark that no line can hold, and the marks are cut at the end.
     glued = F.array_join(F.transform(kept, lambda x: F.concat(
