@@ -178,6 +178,37 @@ def test_long_and_short_chains_of_answers(table):
     assert got == {0: (0, 0, None)} | {i: (0, i, i - 1) for i in range(1, 41)} | {i: (0, 3, 2) for i in range(50, 60)}
 
 
+@pytest.mark.parametrize("partitions", ["8", "50"])
+def test_answers_to_passages_that_many_messages_hold(spark, table, partitions):
+    """Made-up mail: common openings, copied conversations, and answers that only their deeper quotes tell apart."""
+    rows, want = [], {}
+
+    def send(number, text, parent=None):
+        rows.append((number, text))
+        want[number] = parent
+
+    for start in range(0, 600, 10):  # copies of one conversation
+        send(start, "Hi")
+        send(start + 1, "Hello, who is it?\n\n> Hi", start)
+        send(start + 2, "Me\n\n> Hello, who is it?\n>\n> > Hi", start + 1)
+    for side, topic in enumerate(["tea", "coffee"]):  # two conversations at the same time
+        send(1000 + side, f"Shall we have {topic}?")
+        send(1010 + side, f"Yes\n\n> Shall we have {topic}?", 1000 + side)
+        send(1020 + side, f"Great\n\n> Yes\n\n> > Shall we have {topic}?", 1010 + side)
+        send(1030 + side, f"Bye\n\n> Great\n\n> > Yes\n\n> > > Shall we have {topic}?", 1020 + side)
+    send(1100, "Hi\n\nThe boiler is broken.\n\nCan you come?")
+    send(1101, "Hi\n\nI am ill.")
+    send(1102, "Tomorrow.\n\n> Hi\n>\n> Can you come?", 1100)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.message_id: r.parent_id
+               for r in quoting.link_quotations(table("message_id long, text string", *rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want
+
+
 def test_neighbours_match_brute_force(table):
     random_ = np.random.default_rng(4)
     points = random_.normal(size=(900, 12)).astype("float32") * random_.uniform(0.5, 2, (900, 1)).astype("float32")
