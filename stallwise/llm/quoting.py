@@ -27,7 +27,7 @@ def passages(text: Column) -> Column:
 
     Introductions of quotes and blank lines are left out; a blank line ends a passage.
     """
-    lines = F.transform(F.split(text, r"\r?\n"), lambda line: F.struct(
+    lines = F.transform(F.split(text, r"\r\n|\r|\n"), lambda line: F.struct(
         quote_level(line).alias("level"), F.regexp_replace(line, MARKS + r"\s?", "").alias("body")))
     told = F.filter(lines, lambda x: ~((x.level == 0) & x.body.rlike(INTRODUCTION)))
     numbered = let(told, lambda all_told: F.transform(all_told, lambda x, i: F.struct(
@@ -84,7 +84,8 @@ def answered_messages(messages: DataFrame) -> DataFrame:
               .select("part", F.lag("end").over(Window.orderBy("part")).alias("before")))
     goes_on = F.col("before.key") == F.col("key")
     return (found.where("not own").join(F.broadcast(before), "part")
-            .select("message_id", (F.col("authors") + F.when(goes_on, F.col("before.authors")).otherwise(0)).alias("authors"),
+            .select("message_id",
+                    (F.col("authors") + F.when(goes_on, F.col("before.authors")).otherwise(0)).alias("authors"),
                     F.coalesce("latest", F.when(goes_on, F.col("before.latest"))).alias("latest"))
             .where("latest is not null").groupBy("message_id")
             .agg(F.max(F.struct(-F.col("authors"), "latest")).alias("best"))

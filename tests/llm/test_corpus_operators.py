@@ -161,11 +161,12 @@ def test_few_bad_pages_do_not_block_a_host(table):
 def test_conversations_from_quotes(table):
     rows = [(1, "Shall we meet?\nAt noon."), (2, "Yes.\n\nOn Monday Ada wrote:\n> Shall we meet?\n> At noon."),
             (3, "Good!\n\n> Yes.\n>\n> > Shall we meet?\n> > At noon."), (4, "> never written\nHm"), (5, None), (6, ""),
-            (7, "> SHALL we meet, at noon\nToo late"), (None, "lost"), (1, "Zz repeated id")]
+            (7, "> SHALL we meet, at noon\nToo late"), (None, "lost"), (1, "Zz repeated id"),
+            (8, "> Too late\rWhy?\r\rIt is\r\nearly")]
     got = [(r.conversation_id, r.depth, r.message_id, r.parent_id, r.text) for r in quoting.link_quotations(
         table("message_id long, text string, depth string", *[(*r, "d") for r in rows])).collect()]
     assert got == [(1, 0, 1, None, "Shall we meet?\nAt noon."), (1, 1, 2, 1, "Yes."), (1, 1, 7, 1, "Too late"),
-                   (1, 2, 3, 2, "Good!"), (4, 0, 4, None, "Hm"), (5, 0, 5, None, ""), (6, 0, 6, None, "")]
+                   (1, 2, 3, 2, "Good!"), (1, 2, 8, 7, "Why?\n\nIt is\nearly"), (4, 0, 4, None, "Hm"), (5, 0, 5, None, ""), (6, 0, 6, None, "")]
     assert quoting.link_quotations(table("message_id long, text string", (1, "a")).limit(0)).collect() == []
 
 
