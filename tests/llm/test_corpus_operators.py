@@ -158,6 +158,19 @@ def test_few_bad_pages_do_not_block_a_host(table):
     assert found["new.org"].share < 0.5 < 60 / 61
 
 
+def test_hosts_without_outcomes_are_judged_by_the_levels_above(table):
+    outcomes = [(f"good{i}.org", False) for i in range(40) for _ in range(40)] + [("ok.bad.net", False)] * 30
+    outcomes += [(f"{h}{i}{rest}", True) for i in range(20) for _ in range(20) for h, rest in (("h", ".bad.net"), ("d", ".evil"))]
+    outcomes += [("10.9.0.1", True)] * 50
+    want = {"h1.bad.net": "block", "ok.bad.net": "allow", "new.bad.net": "block", "new.bad.net:8080": "block",
+            "new.good1.org": "allow", "new.org": "allow", "www.new.evil": "block", "10.2.0.1": "allow",
+            "10.9.0.1": "block", "new.example": "allow", "": "allow"}
+    judged = lambda *known: {r.host: r.verdict for r in url_reputation.judge_urls(
+        table("url string", *[(f"http://{h}/",) for h in want]), table("host string, bad boolean", *known)).collect()}
+    assert judged(*outcomes) == want
+    assert set(judged((None, True)).values()) == {"allow"}
+
+
 def test_conversations_from_quotes(table):
     rows = [(1, "Shall we meet?\nAt noon."), (2, "Yes.\n\nOn Monday Ada wrote:\n> Shall we meet?\n> At noon."),
             (3, "Good!\n\n> Yes.\n>\n> > Shall we meet?\n> > At noon."), (4, "> never written\nHm"), (5, None), (6, ""),
