@@ -137,11 +137,11 @@ def search_index(index: DataFrame, items: DataFrame, window: int = 13, slop: int
     """Find every window of ``items.text`` (``items.item_id`` names it) in the indexed documents.
 
     Returns one row per document: its id, ``n_words``, ``hits`` (positions of its words inside any match) and ``items``
-    (ids, as strings, of the items that match). Items without an id or without words match nothing. Items are sent to
-    the segments in blocks of bounded size, so their number is not limited.
+    (ids, as strings, of the items that match). Items without an id count in ``hits`` only, items without words match
+    nothing. Items are sent to the segments in blocks of bounded size, so their number is not limited.
     """
     spark = index.sparkSession
-    items = items.where("item_id is not null and text is not null").select(
+    items = items.where("text is not null").select(
         F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_blocks = size // QUERY_BYTES + 1
@@ -166,7 +166,8 @@ def search_index(index: DataFrame, items: DataFrame, window: int = 13, slop: int
                         for row, low, high in zip(*(a.tolist() for a in part.find(codes[rows], slop))):
                             doc = int(np.searchsorted(ends, low, "right"))
                             hits[doc].update(range(low - int(starts[doc]), high + 1 - int(starts[doc])))
-                            names[doc].add(owners[row])
+                            if owners[row] is not None:
+                                names[doc].add(owners[row])
                     yield pa.RecordBatch.from_arrays([
                         pa.array([number.as_py()] * len(ends), pa.int64()), pa.array(range(len(ends)), pa.int32()),
                         ids.values, pa.array(ends - starts, pa.int64()),

@@ -100,11 +100,11 @@ def brute_hits(text, items, size):
     words = decontamination.words_of(text)
     hits, names = set(), set()
     for name, item in items:
-        for w in decontamination.windows_of(decontamination.words_of(item), size) if name else []:
+        for w in decontamination.windows_of(decontamination.words_of(item), size):
             for i in range(len(words) - len(w) + 1):
                 if words[i:i + len(w)] == w:
                     hits.update(range(i, i + len(w)))
-                    names.add(name)
+                    names.update([name] if name else [])
     return sorted(hits), sorted(names)
 
 
@@ -113,9 +113,9 @@ def test_benchmark_search_matches_brute_force(table, monkeypatch, query_bytes):
     monkeypatch.setattr(decontamination, "QUERY_BYTES", query_bytes)
     monkeypatch.setattr(decontamination, "SEGMENT_BYTES", 600)
     items = [("b", prose(20)), ("a", prose(30)), ("10", "Only four words here"), ("c", "ab ab ab ab ab ab"), ("e", None),
-             ("f", ""), (None, "only four words here"), ("a", prose(14))]
+             ("f", ""), (None, "only four words here"), ("a", prose(14)), (None, prose(12))]
     texts = [None, "", "!!", prose(50) + " " + items[0][1].upper() + " " + prose(4), "only, four\nWORDS here and only four words",
-             "ab " * 9, items[1][1][8:90], *[prose(20) for _ in range(9)], items[7][1] + " " + items[1][1]]
+             "ab " * 9, items[1][1][8:90], *[prose(20) for _ in range(9)], items[7][1] + " " + items[1][1], prose(3) + " " + items[8][1]]
     docs = table("doc_id int, text string, items int", *[(i, t, 1) for i, t in enumerate(texts)], (None, "only four words here", 1))
     found = decontamination.search_index(decontamination.index_documents(docs.repartition(2)),
                                          table("item_id string, text string", *items), window=5)
