@@ -16,8 +16,13 @@ from stallwise.llm.queries import with_contamination
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no language explains better than the others together."""
+    """Drop documents without a letter and those that no language explains better than the others together.
+
+    If no document names its language, there are none to choose from, and only the letters count.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_language(F.col("text"), model)
     return docs.where((found.lang_pred != language_id.UNDETERMINED) & (found.score >= 0.5))
 

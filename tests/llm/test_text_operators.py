@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stallwise.llm import language_id, packing, quality, token_counts
 
 ODD_TEXTS = [None, "", " ", "\n\n a  b ", "don't 123abc ½²", "é ü 漢字 🙂", "<|endoftext|>x<|endoftext|>", "aaaaaaaaaaa" * 50,
@@ -101,6 +102,12 @@ def test_language_of_unseen_texts(table):
     assert empty.predict("the house") == ("und", 0.0)
 
 
+def test_documents_without_any_language_label_are_kept(spark, table):
+    docs = table("doc_id int, lang string, text string", (1, None, "Some words"), (2, None, "12 !"), (3, None, None),
+                 (4, None, "7 \u00e9"), (5, "en", None))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_quality_of_unseen_texts(table):
     dice = random.Random(2)
     good = lambda: " ".join("".join(dice.choices("abcdefgh", k=5)) for _ in range(40))
