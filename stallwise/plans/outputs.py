@@ -59,9 +59,9 @@ def write_budget_plans(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 
 def write_exports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The vendor and plan exports as CSV files with header rows."""
-    write_csv(registry_jobs.vendor_export(spark, data_dir), f"{out_dir}/vendor_export_csv")
-    write_csv(budget_jobs.plan_export(spark, data_dir), f"{out_dir}/plan_export_csv")
+    """The vendor and plan exports as CSV files with header rows; the files of each follow one another in order."""
+    write_csv(registry_jobs.vendor_export(spark, data_dir), f"{out_dir}/vendor_export_csv", single_file=False)
+    write_csv(budget_jobs.plan_export(spark, data_dir), f"{out_dir}/plan_export_csv", single_file=False)
 
 
 def write_registry_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """CSV with a header row; quotes and newlines inside values are escaped.
 
-    ``single_file`` suits small reports (a demand table, an export) whose row
+    ``single_file`` suits small reports (a demand table) whose row
     order matters; large outputs should pass False and keep their partitions.
     """
     out = df.coalesce(1) if single_file else df

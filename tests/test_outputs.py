@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from stallwise.plans import outputs
-from stallwise.plans import budget_jobs
+from stallwise.plans import budget_jobs, registry_jobs
 from stallwise.sources.survey_csv import read_student_csv, read_vendor_csv
 
 
@@ -33,6 +33,22 @@ def test_reports_and_exports(spark, sf01, out_dir):
     assert len(vendors) == 1 + spark.read.parquet(f"{sf01}/vendor_accounts.parquet").count()
 
 
+def test_exports_are_written_by_several_tasks_in_order(spark, sf01, out_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        outputs.write_exports(spark, sf01, out_dir)
+    finally:
+        spark.conf.set(setting, before)
+    for name, job, key in (("vendor", registry_jobs.vendor_export, "id"), ("plan", budget_jobs.plan_export, "plan_id")):
+        folder = f"{out_dir}/{name}_export_csv"
+        header, *rows = _csv_rows(folder)
+        assert len(glob.glob(f"{folder}/part-*.csv")) > 1
+        place = header.index(key)
+        assert [r[place] for r in rows if r != header] == [str(r[key]) for r in job(spark, sf01).collect()]
+
+
 def test_budget_writer_is_idempotent(spark, sf01, out_dir):
     outputs.write_budget_plans(spark, sf01, out_dir)
     outputs.write_budget_plans(spark, sf01, out_dir)
