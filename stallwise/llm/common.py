@@ -32,6 +32,6 @@ def sampled(key: Column, expected: int, total: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
 
 
-def tokenizer_path(path: str | None) -> str:
-    """``path``, or the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(path: str | None, name: str = "byte_bpe_50k.json") -> str:
+    """``path``, or the vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)

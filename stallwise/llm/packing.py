@@ -15,7 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -25,23 +27,42 @@ from stallwise.llm.token_counts import PRE_TOKENS, byte_characters, text_blocks
 #: Tokens that wait in a task for a fitting window, and pieces sent on at once.
 POOL_WINDOWS = 512
 BATCH_PIECES = 2_000
+LONG_SPACE = 100_000
+SPACES = regex.compile(r"\s{%d}" % LONG_SPACE)
 
 
-def encoder(path: str) -> tiktoken.Encoding:
-    """The BPE file's vocabulary in the faster of two public encoders; both give the same ids."""
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    to_byte = {c: b for b, c in byte_characters().items()}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items()
-             if piece not in special}
-    return tiktoken.Encoding("corpus", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks, special_tokens=special)
+class ByteEncoder:
+    """Ids of a byte-level BPE file, by the faster of two public encoders; both give the same ids.
 
+    Strings of special tokens in a text are their own token, or plain text if ``special`` is false.
+    """
 
-def token_ids(text: str | None, coder: tiktoken.Encoding, end_id: int) -> np.ndarray:
-    """Ids of a document, special strings as their own token, with ``end_id`` after them."""
-    parts = [coder.encode_to_numpy(b, allowed_special="all") for b in text_blocks(text or "")]
-    return np.concatenate([*parts, [end_id]]).astype("<u4")
+    def __init__(self, path: str, special: bool = True):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        to_byte = {c: b for b, c in byte_characters().items()}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.ranks = {bytes(map(to_byte.__getitem__, piece)): i for piece, i in spec["model"]["vocab"].items()
+                      if piece not in self.special}
+        self.fast = tiktoken.Encoding("corpus", pat_str=PRE_TOKENS.pattern, mergeable_ranks=self.ranks,
+                                      special_tokens=self.special)
+        self.allowed = "all" if special else set()
+        self.path, self.other = path, None
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        tokens = {i: t for t, i in self.ranks.items()} | {i: t.encode() for t, i in self.special.items()}
+        return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) > LONG_SPACE and SPACES.search(text):  # more white space in a row than the fast one can take
+            if self.other is None:
+                self.other = tokenizers.Tokenizer.from_file(self.path)
+                self.other.encode_special_tokens = not self.allowed
+            return np.array(self.other.encode(text, add_special_tokens=False).ids, np.uint32)
+        parts = [self.fast.encode_to_numpy(b, allowed_special=self.allowed, disallowed_special=())
+                 for b in text_blocks(text)]
+        return np.concatenate([np.zeros(0, np.uint32), *parts])
 
 
 def least_slack(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -149,7 +170,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
         T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary)
+        coder = ByteEncoder(vocabulary)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         id_type = None
 
@@ -162,7 +183,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc.as_py(), token_ids(text.as_py(), coder, end_id))
+                packer.add(doc.as_py(), np.append(coder.encode(text.as_py() or ""), end_id).astype("<u4"))
                 if len(packer.done) >= BATCH_PIECES:
                     yield ready()
         packer.finish()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import (decontamination, language_id, neighbours, packing, quality, repeated_spans, simhash,
-                           token_counts, url_reputation)
+from stallwise.llm import (alignment, decontamination, language_id, neighbours, packing, pieces, quality, repeated_spans,
+                           simhash, token_counts, url_reputation, whitening)
 from stallwise.llm.common import held_out, read, tokenizer_path
 
 #: Verdict and host/path of the rules that stand above a host's reputation.
@@ -109,3 +109,38 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = max(LEAST_SHARDS, vectors.count() // SHARD_VECTORS + 1)
     index = neighbours.build_index(vectors, shards)
     return neighbours.nearest(index, vectors.where("vec_id % 20 = 0"), shards)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and as the text that they give back."""
+    model = tokenizer_path(model, "piece_bpe_32k.model")
+    ids = pieces.encode_pieces(F.col("text"), model).ids
+    encoded = read(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, vocabulary: str | None = None,
+                    model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the linked pairs are."""
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_path(vocabulary),
+                                     tokenizer_path(model, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all, in whole 64ths so that sums are exact.
+
+    ``deviation`` is how far an embedding is from the mean, squared and times ``n`` squared; null if that exceeds a long.
+    """
+    # A component without a finite value becomes null, and its row is left out.
+    whole = F.transform("embedding", lambda c: F.when(F.abs(c) < float("inf"), F.floor(c.cast("double") * 64) + 1_000_000))
+    found = whitening.whiten(read(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector")))
+    apart = F.zip_with("vector", "sums", lambda x, total: F.col("n") * x - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda so_far, d: F.try_add(so_far, F.try_multiply(d, d)))
+    one_each = found.withColumn("deviation", deviation).select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")), "n", "deviation", "identity_error")
+    return one_each.select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened",
+                           "col.explained", "identity_error")
