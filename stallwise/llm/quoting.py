@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.lambdas import let
 
-MARKS = r"^(?:\s*>)*"
+MARKS = r"^(?:[\s>]*>)?"
 #: The line above a quote that names its author, such as "On Monday Ada wrote:".
 INTRODUCTION = r"(?i)^.{0,200}\bwrote:\s*$"
 
