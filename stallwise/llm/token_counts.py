@@ -2,11 +2,13 @@
 
 Pre-tokens of a block of text are held as one ragged array of symbols. In every pass each pre-token finds its
 lowest-ranked pair of neighbours and all its occurrences merge at once, in all pre-tokens together. What is left when
-no pair has a rank is the number of tokens.
+no pair has a rank is the number of tokens. A very long pre-token keeps a list of the places of each rank, so that a pass
+touches only what it merges.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +24,8 @@ PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{
 SAFE_CUT = regex.compile(r"(?<=\S)\s")
 BLOCK_CHARS = 1_000_000
 REMEMBERED_WORDS = 300_000
+#: Characters from which a pre-token is merged by lists of places.
+LONG_WORD = 1_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -80,6 +84,49 @@ class MergeTable:
             symbols, word = symbols[stays], word[going]
         return result
 
+    def count_long(self, word: str) -> int:
+        """Tokens of one long pre-token."""
+        symbols = self.of_byte[np.frombuffer(word.encode("utf-8", "replace"), np.uint8)]
+        size = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        places: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def rank_pairs(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            left = left[left >= 0]
+            left = left[after[left] < size]
+            return left, self.ranks(symbols[left], symbols[after[left]])
+
+        def offer(left: np.ndarray) -> None:
+            left, ranks = rank_pairs(left)
+            left, ranks = left[ranks < NO_RANK], ranks[ranks < NO_RANK]
+            order = np.argsort(ranks, kind="stable")
+            ends = np.flatnonzero(np.diff(ranks[order], append=-1)) + 1
+            for start, end in zip([0, *ends[:-1]], ends):
+                rank = int(ranks[order[start]])
+                if rank not in places:
+                    places[rank] = []
+                    heapq.heappush(waiting, rank)
+                places[rank].append(left[order[start:end]])
+
+        offer(np.arange(size))
+        while waiting:
+            rank = heapq.heappop(waiting)
+            left = np.unique(np.concatenate(places.pop(rank)))
+            left, ranks = rank_pairs(left[symbols[left] >= 0])
+            left = left[ranks == rank]  # others have merged since
+            # In a row of overlapping pairs every other one merges, from the left.
+            index = np.arange(len(left))
+            goes_on = np.concatenate(([False], after[left[:-1]] == left[1:]))[:len(left)]
+            left = left[(index - np.maximum.accumulate(np.where(goes_on, 0, index))) % 2 == 0]
+            right = after[left]
+            symbols[left], symbols[right] = self.merged[rank], -1
+            after[left] = after[right]
+            inner = after[left] < size
+            before[after[left][inner]] = left[inner]
+            offer(np.unique(np.concatenate((before[left], left))))
+        return int((symbols >= 0).sum())
+
     def count_texts(self, texts: Iterable[str | None]) -> np.ndarray:
         """Tokens of each text. Pre-tokens are merged together for many short texts, or for one block of a long one."""
         totals, held, held_chars = [], [], 0
@@ -101,7 +148,9 @@ class MergeTable:
         if len(self.remembered) > REMEMBERED_WORDS:
             self.remembered.clear()
         if unseen := list({w for _, words in held for w in words if w not in self.remembered}):
-            self.remembered.update(zip(unseen, self.count_symbols(unseen).tolist()))
+            short = [w for w in unseen if len(w) <= LONG_WORD]
+            self.remembered.update(zip(short, self.count_symbols(short).tolist()))
+            self.remembered.update((w, self.count_long(w)) for w in unseen if len(w) > LONG_WORD)
         for row, words in held:
             totals[row] += sum(map(self.remembered.__getitem__, words))
 
