@@ -150,12 +150,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def build_index(vectors: DataFrame, shards: int) -> DataFrame:
     """Store a graph for each of ``shards`` shards and return them: ``size`` (of the vectors), ``shard``, ``graph``.
 
-    Every usable row is in the index. Equal vectors of a shard are one node, so many copies do not cut off a graph.
+    Every usable row is in the index; of rows that share an id, the first in order of their vectors. Equal vectors of a shard are one node, so many copies do not cut off a graph.
     """
     def build(rows: pa.Table) -> pa.Table:
         values = _matrix(rows["embedding"])
         ids = rows["vec_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
+        if (ids[order][1:] == ids[order][:-1]).any():
+            order = np.lexsort((*values.T[::-1], ids))
+            order = order[np.concatenate(([True], ids[order][1:] != ids[order][:-1]))]
         values, ids = values[order], ids[order]
         _, first, node = np.unique(values + 0.0, axis=0, return_index=True, return_inverse=True)
         by_node = np.argsort(node.ravel(), kind="stable")
@@ -172,9 +175,11 @@ def nearest(index: DataFrame, queries: DataFrame, shards: int, k: int = 20, beam
     """The ``k`` rows nearest to each query (``vec_id``, ``embedding``), without rows that bear the query's own id.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the inner product in
-    double precision. Queries meet only vectors of their own length. Unusable queries give no rows.
+    double precision. Queries meet only vectors of their own length. Unusable queries give no rows. A query id that stands
+    on several rows is searched once, with the first of its vectors in order.
     """
-    sent = usable(queries).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    once = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
+    sent = once.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     both = (index.withColumns({"vec_id": F.lit(None).cast("long"), "embedding": F.lit(None).cast(
         sent.schema["embedding"].dataType)}).unionByName(sent.withColumn("graph", F.lit(None).cast("binary"))))
 
