@@ -7,11 +7,11 @@ of ``documents``. Rows may have nulls in any column; repeated rows count as copi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.llm import decontamination, language_id, packing, repeated_spans, simhash
-from stallwise.llm.common import read, stored, tokenizer_path
+from stallwise.llm.common import read, stored, text_key, tokenizer_path
 from stallwise.llm.queries import with_contamination
 
 
@@ -27,38 +27,53 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.where((found.lang_pred != language_id.UNDETERMINED) & (found.score >= 0.5))
 
 
+def with_key(docs: DataFrame, key: Column) -> DataFrame:
+    """``key`` beside each whole row, whose columns may have any names."""
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = simhash.near_duplicates(keyed.select(F.struct("doc_id", "_key").alias("doc_id"), "text"))
-    kept = found.where("doc_id._key = component_id._key").select(F.col("doc_id._key").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    """Keep the document with the smallest id of each near-duplicate group; of rows that repeat it whole, one.
+
+    Null text counts as empty, and texts without a word are near-duplicates of each other. A null id is the smallest.
+    """
+    named = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))
+    keyed = with_key(docs, text_key(named))
+    found = simhash.near_duplicates(keyed.select(F.struct("row.doc_id", "key").alias("doc_id"), "row.text"))
+    kept = found.where("doc_id = component_id").select("doc_id.key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages that stand elsewhere, and drop documents of which nothing is left."""
+    """Cut out passages that stand elsewhere, and drop documents of which nothing is left.
+
+    Documents without text have no passages and stay. Of a character that a cut runs through, nothing stays.
+    """
     @F.pandas_udf("string")
     def as_text(kept):
-        return kept.map(lambda raw: bytes(raw).decode(errors="ignore"))  # a cut may fall inside a character
+        return kept.map(lambda raw: None if raw is None else bytes(raw).decode(errors="ignore"))
 
-    changed = F.when(F.col("n_removed") > 0, as_text(F.col("kept"))).otherwise(F.col("text"))
-    found = repeated_spans.remove_repeats(docs).withColumn("text", changed)
-    found = found.where("n_removed = 0 or trim(text) != ''")
-    return found.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(
-        F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = repeated_spans.remove_repeats(docs.select("text", F.struct(*docs.columns).alias("row")))
+    changed = F.col("n_removed") > 0
+    found = found.select("row", changed.alias("changed"), as_text(F.when(changed, F.col("kept"))).alias("left"))
+    size = F.length("left").cast(docs.schema["n_chars"].dataType)
+    new = {"text": F.when(F.col("changed"), F.col("left")).otherwise(F.col("row.text")),
+           "n_chars": F.when(F.col("changed"), size).otherwise(F.col("row.n_chars"))}
+    return found.where("not changed or trim(left) != ''").select(
+        *(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in benchmark items."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    index = decontamination.index_documents(keyed, id_column="_text")
-    found = decontamination.search_index(index, read(spark, data_dir, "benchmark"), id_column="_text")
-    dropped = stored(with_contamination(found).where("contaminated").select("_text").distinct(), "contaminated")
-    return keyed.join(dropped, "_text", "left_anti").drop("_text")
+    """Drop documents of which a twentieth or more stands in benchmark items. Documents without words stay."""
+    keyed = with_key(docs, text_key(F.col("text")))
+    index = decontamination.index_documents(keyed.select("key", "row.text"), id_column="key")
+    found = decontamination.search_index(index, read(spark, data_dir, "benchmark"), id_column="key")
+    dropped = stored(with_contamination(found).where("contaminated").select("key").distinct(), "contaminated")
+    return keyed.join(dropped, "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, laid into sequences of 2,048."""
+    """Token ids of every document, laid into sequences of 2,048; a document without text is its end token alone."""
     return packing.pack_documents(docs, tokenizer_path(None))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallwise.llm.common import stored
+from stallwise.llm.common import blocks, stored
 from stallwise.llm.packing import ByteEncoder
 from stallwise.llm.pieces import PieceModel
 
@@ -153,7 +153,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = ByteEncoder(byte_vocabulary, special=False)
         second = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        for batch in batches:
+        for batch in (b[part] for b in batches for part in blocks(b.column(1))):
             rows = []
             for text in batch.column(1).to_pylist():
                 ids = second.encode(text, return_type="numpy").astype("<u4") if text else np.zeros(0, "<u4")
@@ -166,7 +166,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col
 
     def linked(batches: Iterator[pa.RecordBatch], pair: TokenPair) -> Iterator[tuple]:
         """Each batch, its aligned rows, and the numbers of all their links."""
-        for batch in batches:
+        for batch in (b[part] for b in batches for part in blocks(b.column("first"))):
             rows, keys = [], [np.zeros(0, np.int64)]
             for ids in zip(*(batch.column(c).to_pylist() for c in ("first", "second"))):
                 first, second = (np.frombuffer(i, "<u4") for i in ids)

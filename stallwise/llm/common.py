@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_key(text: Column) -> Column:
+    """128 bits that tell texts apart in a corpus of any size; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+
+
+def blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
+    """Slices of about ``size`` bytes of text each, so that what a task makes of them stays small."""
+    block = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    yield from (slice(start, end) for start, end in zip(edges, edges[1:]) if end > start)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from; a null id is held out."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import heapq
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from stallwise.llm.common import blocks
+
 SPACE = "▁"
-#: Units that a task remembers, and how long these may be.
-REMEMBERED_UNITS, REMEMBERED_CHARS = 300_000, 64
-NO_PIECE = float("inf")
+#: Units that a task remembers between blocks of text, and how many characters these may have.
+REMEMBERED_UNITS, SHORT_UNIT = 200_000, 64
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
@@ -91,6 +93,7 @@ class PieceModel:
         self.map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self.prefix, self.strip = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == NORMAL}
+        #: The smaller, the sooner neighbours merge into the piece.
         self.score = {p.piece: -p.score for p in spec.pieces if p.type == NORMAL}
         self.byte_ids = [i for i, p in enumerate(spec.pieces) if p.type == BYTE]
         self.begin, self.end = (next(i for i, p in enumerate(spec.pieces) if p.piece == mark) for mark in ("<s>", "</s>"))
@@ -102,6 +105,20 @@ class PieceModel:
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.units = re.compile(r"(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.remembered: dict[str, bytes] = {}
+        # Pieces are numbered by id, and characters that only stand inside pieces after them; all others are -1.
+        known = self.ids | {c: len(spec.pieces) + n for n, c in enumerate(sorted(set("".join(self.ids)) - self.ids.keys()))}
+        self.of_character = np.full(0x110000, -1, np.int64)
+        for c in filter(lambda piece: len(piece) == 1, known):
+            self.of_character[ord(c)] = known[c]
+        unions = sorted((p for p in self.ids if len(p) > 1), key=self.score.__getitem__)
+        self.unions = np.array([self.ids[p] for p in unions], np.int64)
+        self.symbols = len(known) + len(spec.pieces) + 1
+        scores = np.array([self.score[p] for p in unions])
+        self.score_order = np.append(np.searchsorted(scores, scores), len(unions))
+        pairs = {(known[p[:cut]] + 1) * self.symbols + known[p[cut:]] + 1: n for n, p in enumerate(unions)
+                 for cut in range(1, len(p)) if p[:cut] in known and p[cut:] in known}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.pair_union = np.array([pairs[key] for key in self.pairs.tolist()], np.int64)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normal text, and the original byte at which each of its characters begins; one more entry is the end."""
@@ -122,23 +139,70 @@ class PieceModel:
             text, source = " " + text, np.concatenate((source[:1], source))
         return text.replace(" ", SPACE), source
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        """The symbols of a short unit once no neighbours form a piece; the best score merges first, then the leftmost."""
-        score = self.score
-        ranks = [score.get(a + b, NO_PIECE) for a, b in zip(symbols, symbols[1:])]
-        while ranks and (best := min(ranks)) < NO_PIECE:
-            at = ranks.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = score.get(symbols[at - 1] + symbols[at], NO_PIECE)
-            if at < len(ranks):
-                ranks[at] = score.get(symbols[at] + symbols[at + 1], NO_PIECE)
-        return symbols
-
-    def merge_long(self, symbols: list[str]) -> list[str]:
-        """The same for long units, whose pairs wait in a heap."""
-        last = len(symbols)
+    def merge_short(self, units: list[str]) -> None:
+        """Remember the pieces of short units, which are merged side by side: one pair of each unit in every pass.
+
+        The neighbours whose union has the best score merge first, the leftmost of equals.
+        """
+        points = np.frombuffer("".join(units).encode("utf-32-le"), "<u4")
+        symbols, widths = self.of_character[points], np.ones(len(points), np.int64)
+        sizes, unit = np.fromiter(map(len, units), np.int64, len(units)), np.arange(len(units))
+        nothing, done = len(self.unions), []
+        union = np.append(self.pair_unions(symbols[:-1], symbols[1:]), nothing)
+        while len(unit):
+            last = np.cumsum(sizes) - 1
+            union[last] = nothing
+            # The place breaks ties between equal scores.
+            order = self.score_order[union] * len(symbols) + np.arange(len(symbols))
+            left = np.minimum.reduceat(order, last - sizes + 1) % len(symbols)
+            going = union[left] < nothing
+            left, of_symbol = left[going], np.repeat(going, sizes)
+            done.append((np.repeat(unit[~going], sizes[~going]), symbols[~of_symbol], widths[~of_symbol]))
+            symbols[left] = self.unions[union[left]]
+            widths[left] += widths[left + 1]
+            of_symbol[left + 1] = False
+            left = np.cumsum(of_symbol)[left] - 1
+            symbols, widths, union = symbols[of_symbol], widths[of_symbol], union[of_symbol]
+            sizes, unit = sizes[going] - 1, unit[going]
+            # Only the pairs beside a new piece are new.
+            for at in (left[left > 0] - 1, left[left < len(symbols) - 1]):
+                union[at] = self.pair_unions(symbols[at], symbols[at + 1])
+        unit, symbols, widths = (np.concatenate(column) for column in zip(*done))
+        symbols[symbols >= len(self.raw)] = -1
+        order = np.argsort(unit, kind="stable")
+        pairs = np.stack([symbols[order], widths[order]], axis=1).astype("<i4")
+        ends = np.cumsum(np.bincount(unit, minlength=len(units)))
+        plain = np.minimum.reduceat(pairs[:, 0], np.concatenate(([0], ends[:-1]))) >= 0
+        raw = pairs.tobytes()
+        for text, start, end, whole in zip(units, [0, *ends.tolist()], ends.tolist(), plain.tolist()):
+            self.remembered[text] = raw[8 * start:8 * end] if whole else self.with_bytes(text, pairs[start:end, 1])
+
+    def pair_unions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of ``unions`` each pair of symbols forms; their number if none."""
+        key = (left + 1) * self.symbols + right + 1
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.pair_union[at], len(self.unions))
+
+    def with_bytes(self, unit: str, widths: Iterable[int]) -> bytes:
+        """Pieces of a unit cut by ``widths`` as pairs of 32-bit numbers: id and number of characters.
+
+        A character without a piece becomes its bytes, the last of which stands for the character.
+        """
+        pieces, at = [], 0
+        for width in widths:
+            symbol = unit[at:at + width]
+            at += width
+            if symbol in self.ids:
+                pieces += self.ids[symbol], width
+            else:
+                for byte in symbol.encode():
+                    pieces += self.byte_ids[byte], 0
+                pieces[-1] = 1
+        return struct.pack(f"<{len(pieces)}i", *pieces)
+
+    def merge_long(self, unit: str) -> bytes:
+        """Pieces of a long unit, whose pairs wait in a heap."""
+        symbols, last = list(unit), len(unit)
         after, before = list(range(1, last + 1)), list(range(-1, last - 1))
         waiting: list[tuple[float, int, int]] = []
 
@@ -161,37 +225,24 @@ class PieceModel:
                 before[after[left]] = left
             offer(before[left])
             offer(left)
-        return list(filter(None, symbols))
-
-    def unit_pieces(self, unit: str) -> bytes:
-        """Pieces of a unit as pairs of 32-bit numbers: id and number of characters.
-
-        A character without a piece becomes its bytes, the last of which stands for the character.
-        """
-        found = self.remembered.get(unit)
-        if found is None:
-            pieces: list[int] = []
-            for symbol in (self.merge if len(unit) <= REMEMBERED_CHARS else self.merge_long)(list(unit)):
-                if symbol in self.ids:
-                    pieces += self.ids[symbol], len(symbol)
-                else:
-                    for byte in symbol.encode():
-                        pieces += self.byte_ids[byte], 0
-                    pieces[-1] = 1
-            found = struct.pack(f"<{len(pieces)}i", *pieces)
-            if len(unit) <= REMEMBERED_CHARS:
-                if len(self.remembered) >= REMEMBERED_UNITS:
-                    self.remembered.clear()
-                self.remembered[unit] = found
-        return found
+        return self.with_bytes(unit, [len(s) for s in symbols if s])
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of ``text``, and the first and last byte (exclusive) of its UTF-8 form that each stands for."""
-        normal, source = self.normalise(text)
-        pieces = np.frombuffer(b"".join(map(self.unit_pieces, self.units.findall(normal))), "<i4").reshape(-1, 2)
-        ends = np.cumsum(pieces[:, 1])
-        # The bytes of one character but the last are empty places where it begins.
-        return pieces[:, 0], source[ends - pieces[:, 1]], source[ends]
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text its ids, and the first and last byte (exclusive) of its UTF-8 form that each stands for."""
+        normal = [self.normalise(text) for text in texts]
+        units = [self.units.findall(text) for text, _ in normal]
+        if len(self.remembered) >= REMEMBERED_UNITS:
+            self.remembered.clear()
+        unseen = set(chain.from_iterable(units)).difference(self.remembered)
+        if short := [u for u in unseen if len(u) <= SHORT_UNIT]:
+            self.merge_short(short)
+        long = {u: self.merge_long(u) for u in unseen if len(u) > SHORT_UNIT}
+        known = self.remembered | long if long else self.remembered
+        for (_, source), found in zip(normal, units):
+            pieces = np.frombuffer(b"".join(map(known.__getitem__, found)), "<i4").reshape(-1, 2)
+            ends = np.cumsum(pieces[:, 1])
+            # The bytes of one character but the last are empty places where it begins.
+            yield pieces[:, 0], source[ends - pieces[:, 1]], source[ends]
 
     def decode(self, ids: list[int]) -> str:
         """Text of ``ids``. Bytes that are no UTF-8 each become U+FFFD; the space before the first word goes."""
@@ -213,26 +264,23 @@ class PieceModel:
 def encode_pieces(text: Column, model: str) -> Column:
     """Pieces of each text under the SentencePiece file ``model``, between its begin and end ids.
 
-    A struct of ``ids`` (little-endian unsigned 32-bit numbers) and the arrays ``starts`` and ``ends``: the bytes of the
-    UTF-8 text that each id stands for. Begin and end ids and inner bytes of a character stand for empty places. Null
+    A struct of ``ids`` (little-endian unsigned 32-bit numbers), the arrays ``starts`` and ``ends`` (the bytes of the UTF-8
+    text that each id stands for), and ``back``, the text that the ids decode to. Begin and end ids and inner bytes of a character stand for empty places. Null
     and empty texts have only the begin and end ids. Texts may be of any length.
     """
-    @F.arrow_udf("struct<ids: binary, starts: array<int>, ends: array<int>>")
+    kinds = {"ids": pa.binary(), "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32()), "back": pa.string()}
+
+    @F.arrow_udf("struct<ids: binary, starts: array<int>, ends: array<int>, back: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model)
-        for batch in batches:
-            rows = []
-            for text in batch.to_pylist():
-                text = text or ""
-                ids, starts, ends = pieces.encode(text)
+        for batch in (b[part] for b in batches for part in blocks(b)):
+            texts, rows = [t or "" for t in batch.to_pylist()], []
+            for text, (ids, starts, ends) in zip(texts, pieces.encode(texts)):
+                ids = np.concatenate(([pieces.begin], ids, [pieces.end]))
                 last = len(text.encode())
-                rows.append((np.concatenate(([pieces.begin], ids, [pieces.end])).astype("<u4"),
-                             np.concatenate(([0], starts, [last])), np.concatenate(([0], ends, [last]))))
-            sizes = np.cumsum([0, *(len(r[0]) for r in rows)]).astype(np.int32)
-            places = [pa.ListArray.from_arrays(sizes, np.concatenate([r[i] for r in rows]).astype(np.int32))
-                      for i in (1, 2)]
-            yield pa.StructArray.from_arrays([pa.array([r[0].tobytes() for r in rows], pa.binary()), *places],
-                                             ["ids", "starts", "ends"])
+                rows.append((ids.astype("<u4").tobytes(), np.concatenate(([0], starts, [last])),
+                             np.concatenate(([0], ends, [last])), pieces.decode(ids.tolist())))
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
     return encode(text)
 

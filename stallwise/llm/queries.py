@@ -113,12 +113,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and as the text that they give back."""
-    model = tokenizer_path(model, "piece_bpe_32k.model")
-    ids = pieces.encode_pieces(F.col("text"), model).ids
-    encoded = read(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+    found = pieces.encode_pieces(F.col("text"), tokenizer_path(model, "piece_bpe_32k.model"))
+    return read(spark, data_dir, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2(F.col("found.back").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def token_alignment(spark: SparkSession, data_dir: str, vocabulary: str | None = None,

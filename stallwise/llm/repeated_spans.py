@@ -13,12 +13,13 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.llm.common import stored, text_key
+
 GRAM = 24
 DIGITS = 4
 #: Text that is hashed at once, and windows that are sorted at once (a group is never split).
@@ -28,6 +29,7 @@ BLOCK_WINDOWS = 1 << 19
 SENT_BYTES = 1 << 25
 #: Runs with one first digit beyond which their windows are dealt out one by one, each by its whole content.
 CROWDED = 20_000
+WHOLE_TEXT = (1 << 63) - 1
 MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -108,39 +110,38 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Adds ``text_bytes`` and ``kept`` (binary: what is left of the UTF-8 text), ``n_removed`` and ``n_spans`` (runs of
     removed bytes). Matches do not cross documents; both places of a match are removed, and other places in the same
     document count. Null text counts as empty. Rows may repeat: each counts as a text of its own. Columns of ``docs``
-    with one of the new names are replaced. Equal texts are recognised by a 64-bit hash.
+    with one of the new names are replaced.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    body = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.withColumn("_text", F.xxhash64(body))
-    # Copies of a text are one row from here on. Their shuffle is the only one that moves whole texts. Spark reuses it as
-    # long as every step takes all its columns.
-    texts = keyed.groupBy("_text").agg(F.first(body).alias("body"), F.count("*").alias("copies"))
+    keyed = docs.select(text_key(F.col("text")).alias("_text"), F.coalesce("text", F.lit("")).alias("body"))
+    # Copies of a text are one row from here on. Spark reuses this shuffle as long as every step takes all its columns.
+    texts = keyed.groupBy("_text").agg(F.first("body").alias("body"))
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for first, n, digit in window_runs(text.as_py().encode(), length):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), key), pa.int64()), pa.array(first, pa.int64()), pa.array(n, pa.int64()),
+                        [pa.array([key] * len(n), pa.binary()), pa.array(first, pa.int64()), pa.array(n, pa.int64()),
                          pa.array(digit)], ["_text", "first", "n", "digit"])
 
     long_texts = texts.where(F.octet_length("body") >= length)
-    runs = long_texts.mapInArrow(find_runs, "_text long, first long, n long, digit long")
-    shared = runs.groupBy("digit").agg(F.count("*").alias("times")).where("times > 1")
+    runs = long_texts.mapInArrow(find_runs, "_text binary, first long, n long, digit long")
+    # Stored, because Spark splits a digit of very many runs only where two plain tables are joined.
+    shared = stored(runs.groupBy("digit").agg(F.count("*").alias("times")).where("times > 1"), "digits")
     open_runs = (runs.join(shared, "digit").groupBy("_text")
                  .agg(F.collect_list(F.struct("first", "n", "digit", (F.col("times") > CROWDED).alias("crowded")))
                       .alias("runs")))
 
-    row_type = "_text long, start long, stop long, digit long, bytes binary"
+    row_type = "_text binary, start long, stop long, digit long, bytes binary"
     columns = ("_text", "start", "stop", "digit", "bytes")
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
     def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bytes of the open runs. Those that a task sees more than once are decided: it sends on one copy without an
         owner, for others to meet, and the places without their bytes, to anywhere."""
-        met: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
+        met: dict[tuple[int, bytes], list[tuple[bytes, int, int]]] = {}
         size = 0
 
         def sent() -> pa.RecordBatch:
@@ -150,7 +151,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                     rows.append((*places[0], digit, content))
                 else:
                     rows.append((None, 0, 0, digit, content))
-                    rows += [(*place, place[0] + place[1] >> 1, None) for place in places]
+                    rows += [(*place, int.from_bytes(place[0][:7]) ^ place[1], None) for place in places]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], columns)
 
         for batch in batches:
@@ -174,7 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         if met:
             yield sent()
 
-    rows = texts.join(open_runs, "_text").select("_text", "body", "runs", "copies").mapInArrow(cut_rows, row_type)
+    rows = texts.join(open_runs, "_text").select("_text", "body", "runs").mapInArrow(cut_rows, row_type)
 
     def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
@@ -189,8 +190,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 marks = repeated_windows(np.array([r[3] for r in runs]), [r[4] for r in runs], length)
                 found += [(r[0], a, b) for r, m in zip(runs, marks) for a, b in _marks(m, r[1], length)]
             found = [r for r in found if r[0] is not None]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)],
-                                              ["_text", "start", "stop"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 3, kinds)], columns[:3])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -203,27 +204,31 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield decide(held)
 
     marks = (rows.repartition("digit").sortWithinPartitions("digit")
-             .mapInArrow(sort_groups, "_text long, start long, stop long")
-             .groupBy("_text").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("marks")))
-
-    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, text, copies, marks in zip(*(batch[c] for c in ("_text", "body", "copies", "marks"))):
-                raw = text.encode()
-                if copies > 1 and len(raw) >= length:
-                    marks = [{"start": 0, "stop": len(raw)}]
-                kept, done, spans = [], 0, 0
-                for mark in marks if marks is not None else []:
-                    if mark["start"] > done or not spans:
-                        kept.append(raw[done:mark["start"]])
-                        spans += 1
-                    done = max(done, mark["stop"])
-                kept = b"".join([*kept, raw[done:]])
-                rows.append((key, len(raw), kept, len(raw) - len(kept), spans))
-            yield pd.DataFrame(rows, columns=["_text", "text_bytes", "kept", "n_removed", "n_spans"])
-
-    results = texts.join(marks, "_text", "left").select("_text", "body", "copies", "marks").mapInPandas(
-        cut_out, "_text long, text_bytes long, kept binary, n_removed long, n_spans long")
-    new = ("text_bytes", "kept", "n_removed", "n_spans")
-    return keyed.drop(*new).join(results, "_text").drop("_text")
+             .mapInArrow(sort_groups, "_text binary, start long, stop long"))
+    copied = keyed.groupBy("_text").count().where("count > 1").select(
+        "_text", F.lit(0).cast("long").alias("start"), F.lit(WHOLE_TEXT).alias("stop"))
+    marked = stored(marks.union(copied).groupBy("_text").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("marks")), "marks")
+
+    @F.arrow_udf("struct<text_bytes: long, kept: binary, n_removed: long, n_spans: long>")
+    def cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        rows = []
+        for text, gone in zip(texts.to_pylist(), marks.to_pylist()):
+            raw = (text or "").encode()
+            kept, done, spans = [], 0, 0
+            for mark in gone if gone and len(raw) >= length else []:
+                if mark["start"] > done or not spans:
+                    kept.append(raw[done:mark["start"]])
+                    spans += 1
+                done = max(done, min(mark["stop"], len(raw)))
+            kept = b"".join([*kept, raw[done:]])
+            rows.append((len(raw), kept, len(raw) - len(kept), spans))
+        kinds = pa.int64(), pa.binary(), pa.int64(), pa.int64()
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)],
+                                          ["text_bytes", "kept", "n_removed", "n_spans"])
+
+    # Only the places to cut are joined, so whole texts move once more at most.
+    rest = docs.drop("text_bytes", "kept", "n_removed", "n_spans")
+    return (rest.select(F.struct(*rest.columns).alias("row"), text_key(F.col("text")).alias("_text"))
+            .join(marked, "_text", "left").select("row", cut_out("row.text", "marks").alias("found"))
+            .select("row.*", "found.*"))

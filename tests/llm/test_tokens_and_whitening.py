@@ -42,8 +42,8 @@ def any_piece_file(request, piece_file, tmp_path):
 
 def test_pieces_and_their_places_match_the_library(any_piece_file):
     model, library = pieces.PieceModel(any_piece_file), sentencepiece.SentencePieceProcessor(model_file=any_piece_file)
-    for text in filter(None, TEXTS):
-        ids, starts, ends = model.encode(text)
+    texts = [t or "" for t in TEXTS]
+    for text, (ids, starts, ends) in zip(texts, model.encode(texts)):
         want = library.encode(text, return_type="proto").pieces
         assert (ids.tolist(), ends.tolist()) == ([p.id for p in want], [p.end for p in want])
         # An empty piece before the first word may stand before or after the spaces that were removed there.
