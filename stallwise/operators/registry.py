@@ -158,6 +158,13 @@ def registry_after_removals(vendors: DataFrame, removals: DataFrame) -> DataFram
     return vendors.join(removals.select("vendor_id").distinct(), "vendor_id", "left_anti")
 
 
+def replayed_signups(vendors: DataFrame, regs: DataFrame, removals: DataFrame) -> DataFrame:
+    """The outcome of every sign-up if a stored vendor holds its email only until its first removal request."""
+    leaving = removals.groupBy("vendor_id").agg(F.min("requested_at").alias("until"))
+    emails = vendors.select("vendor_id", "email").join(leaving, "vendor_id", "left").select("email", "until")
+    return registration_batch(regs, vendors, taken_emails=emails)
+
+
 def replay_changes(vendors: DataFrame, regs: DataFrame, updates: DataFrame, removals: DataFrame) -> DataFrame:
     """The registry after all sign-ups, product-list updates and removals.
 
@@ -165,15 +172,21 @@ def replay_changes(vendors: DataFrame, regs: DataFrame, updates: DataFrame, remo
     removals change stored vendors only. ``origin`` tells stored vendors from sign-ups, ``source_id`` is the vendor id
     or the sign-up's seq.
     """
-    leaving = removals.groupBy("vendor_id").agg(F.min("requested_at").alias("until"))
-    emails = vendors.select("vendor_id", "email").join(leaving, "vendor_id", "left").select("email", "until")
-    signups = registration_batch(regs, vendors, taken_emails=emails).filter(F.col("outcome") == "accepted")
+    signups = replayed_signups(vendors, regs, removals).filter(F.col("outcome") == "accepted")
     stored = merge_product_updates(registry_after_removals(vendors, removals), updates)
     columns = ["vendor_id", "name", "email", "store_name", "store_type", "products", "created_at"]
     return (stored.select(F.lit("stored").alias("origin"), F.col("vendor_id").alias("source_id"), *columns)
             .unionByName(signups.select(F.lit("signup").alias("origin"), F.col("seq").alias("source_id"), *columns)))
 
 
+def unknown_vendor_changes(vendors: DataFrame, updates: DataFrame, removals: DataFrame) -> DataFrame:
+    """(change, vendor_id, requests): updates and removals that name no stored vendor, and so change nothing."""
+    named = updates.select(F.lit("update").alias("change"), "vendor_id").unionByName(
+        removals.select(F.lit("removal").alias("change"), "vendor_id"))
+    return (named.groupBy("change", "vendor_id").agg(F.count(F.lit(1)).alias("requests"))
+            .join(vendors.select("vendor_id"), "vendor_id", "left_anti").select("change", "vendor_id", "requests"))
+
+
 def basket_overlap(vendors: DataFrame) -> DataFrame:
     """How often two products stand in one vendor's list, against how often chance would put them there.
 
@@ -226,15 +239,34 @@ def search_vendors(vendors: DataFrame, pattern: str | None, store_type: str | No
     return out
 
 
+def _narrowed(rows: DataFrame, unit: str, skip: int, limit: int) -> tuple[DataFrame, int, int]:
+    """Only the days (or other ``unit``) that hold the places from ``skip`` on, what to skip in them, and all rows' number."""
+    begins = F.date_trunc(unit, F.col("created_at"))
+    counts = rows.groupBy(begins.alias("begins")).count().orderBy(F.col("begins").desc_nulls_last()).collect()
+    before, chosen, left = 0, [], skip
+    for begin, n in counts:
+        if before < skip + limit and before + n > skip:
+            left = left if chosen else skip - before
+            chosen.append(begin)
+        before += n
+    times = [t for t in chosen if t is not None]
+    wanted = begins.between(min(times), max(times)) if times else F.lit(False)
+    return rows.filter(F.when(begins.isNull(), F.lit(None in chosen)).otherwise(wanted)), left, before
+
+
 def page_of(matches: DataFrame, page: int, limit: int) -> DataFrame:
-    """One page, newest first, with the total match count and page count on every row."""
-    total = matches.agg(F.count(F.lit(1))).scalar()
-    rows = (matches.orderBy(F.col("created_at").desc_nulls_last(), F.col("vendor_id").asc())
-            .offset((page - 1) * limit).limit(limit))
-    w = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("vendor_id").asc())
-    return rows.select(F.row_number().over(w).cast("int").alias("page_pos"), "vendor_id", "name", "store_name",
-                       total.cast("bigint").alias("total"),
-                       F.ceil(total / F.lit(float(limit))).cast("bigint").alias("pages"))
+    """One page, newest first, with the total match count and page count on every row.
+
+    Matches are counted by day, and those of the page's days by minute; only the minutes on the page are sorted. A deep
+    page therefore costs as much as the first.
+    """
+    skip = (page - 1) * limit
+    rows, skip, total = _narrowed(matches, "day", skip, limit)
+    rows, skip, _ = _narrowed(rows, "minute", skip, limit)
+    order = [F.col("created_at").desc_nulls_last(), F.col("vendor_id").asc()]
+    return rows.orderBy(*order).offset(skip).limit(limit).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("page_pos"), "vendor_id", "name", "store_name",
+        F.lit(total).cast("bigint").alias("total"), F.lit(-(-total // limit)).cast("bigint").alias("pages"))
 
 
 def vendors_by_store_type(vendors: DataFrame) -> DataFrame:

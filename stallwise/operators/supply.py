@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from stallwise.functions.matching import attach_reference, catalog_match
 from stallwise.functions.rounding import py_round, round_int
 from stallwise.functions.rules import WISH_STOP_ANSWERS
 from stallwise.functions.text import split_words, title_case, trim_ws
+from stallwise.operators.catalog import entry_rows
+from stallwise.operators.contains import patterns_in_texts
 
 GAP_THRESHOLD = 0.5
 ADD, REDUCE, MAINTAIN = "ADD / INCREASE STOCK", "REDUCE STOCK", "MAINTAIN"
@@ -145,3 +148,40 @@ def vendor_performance(profiles: DataFrame, by: list[str] | None = None) -> Data
         py_round(F.avg(F.col("unmet_demand_score").cast("double")), 2).alias("mean_unmet_demand"),
         F.count_if(F.col("revenue_score") == 5).alias("top_revenue_band"),
         F.coalesce(F.bool_and(yes), F.lit(True)).alias("all_would_use_app"))
+
+
+def confirmed_unmet_demand(raw_scrubbed: DataFrame, kept: DataFrame, catalog) -> DataFrame:
+    """(item, vendor_mentions, students, match_kind): what vendors are asked for and students miss.
+
+    A student counts once for an item, however often and in whichever answer it occurs.
+    """
+    items = unmet_demand_items(raw_scrubbed).select(
+        "item", F.lower("item").alias("pattern"), F.col("mentions").alias("vendor_mentions"))
+    answers = kept.select(F.col("response_id").alias("id"), F.array(
+        F.lower("wish_vendors_sold"), F.lower("items_not_found")).alias("texts"))
+    named = (patterns_in_texts(answers, items.select("pattern")).groupBy("pattern")
+             .agg(F.count(F.lit(1)).alias("students")))
+    found, entries, _ = attach_reference(items.join(named, "pattern", "left"), catalog)
+    return found.select("item", "vendor_mentions", F.coalesce("students", F.lit(0)).alias("students"),
+                        catalog_match(F.col("item"), entries)["match_kind"].alias("match_kind"))
+
+
+def calibrate_supply(supply: DataFrame, vendors: DataFrame, links: DataFrame, profiles: DataFrame, catalog) -> DataFrame:
+    """``supply`` with vendor counts and adequacy from the vendors that answered the survey.
+
+    A vendor stocks a category if an entry of its list matches the category's product. Adequacy falls with the mean
+    stockout risk over all answers of these vendors, so who answered twice weighs twice; without vendors it is 0.
+    """
+    answers = (links.join(vendors.select("vendor_id"), "vendor_id", "left_semi")
+               .join(profiles.select("response_id", "stockout_risk"), "response_id")
+               .groupBy("vendor_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("stockout_risk").alias("risk")))
+    entries, catalog, _ = attach_reference(entry_rows(vendors.join(answers, "vendor_id", "left_semi")), catalog)
+    stocked = (entries.select("vendor_id", catalog_match(F.col("entry"), catalog)["matched_key"].alias("product"))
+               .filter(F.col("product").isNotNull()).distinct())
+    measured = (stocked.join(answers, "vendor_id").groupBy("product")
+                .agg(F.count(F.lit(1)).alias("stocking"), F.sum("risk").alias("risk"), F.sum("answers").alias("answers")))
+    mean_risk = F.col("risk").cast("double") / F.col("answers").cast("double")
+    return (supply.drop("vendor_count", "vendors_surveyed", "adequacy").join(measured, "product", "left")
+            .select("ord", "category", "product", F.coalesce("stocking", F.lit(0)).cast("int").alias("vendor_count"),
+                    answers.agg(F.count(F.lit(1))).scalar().cast("int").alias("vendors_surveyed"),
+                    F.coalesce(1.0 - (mean_risk - 1.0) / 4.0 * 0.6, F.lit(0.0)).alias("adequacy"), "aliases"))

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession, functions as F
 
 from stallwise.operators import registry, stock
+from stallwise.operators.survey import clean_respondents, vendor_survey_profiles
 from stallwise.plans import budget_jobs, registry_jobs, survey_jobs, vendor_jobs
 from stallwise.plans.budget_outputs import save_plans
 from stallwise.plans.checks import require_valid_reference_tables
 from stallwise.plans.inputs import Inputs
 from stallwise.plans import reports
+from stallwise.sources.snapshots import publish_snapshot
+from stallwise.sources.survey_csv import read_student_csv, read_vendor_csv
 from stallwise.sources.writers import write_csv, write_json, write_table
 
 
@@ -35,7 +38,21 @@ def write_survey_reports(spark: SparkSession, data_dir: str, out_dir: str) -> No
     write_csv(survey_jobs.supply_gap_report(spark, data_dir).orderBy(F.col("gap").desc(), "ord"),
               f"{out_dir}/gap_analysis_csv")
     write_csv(survey_jobs.vendor_survey_profiles(spark, data_dir).orderBy("response_id"),
-              f"{out_dir}/vendor_profiles_csv")
+              f"{out_dir}/vendor_profiles_csv", single_file=False)
+
+
+def write_survey_files(spark: SparkSession, student_csv: str, vendor_csv: str, out_dir: str,
+                       encoding: str = "ISO-8859-1") -> None:
+    """Cleaned student answers (no email) and vendor profiles of surveys delivered as CSV files."""
+    write_table(clean_respondents(read_student_csv(spark, student_csv, encoding)), f"{out_dir}/respondents_clean")
+    write_csv(vendor_survey_profiles(read_vendor_csv(spark, vendor_csv, encoding)).orderBy("response_id"),
+              f"{out_dir}/vendor_profiles_csv", single_file=False)
+
+
+def write_supply_calibration(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """A new version of the supply categories, calibrated from the surveyed vendors; see ``supply_gap_report``."""
+    require_valid_reference_tables(spark, data_dir)
+    publish_snapshot(survey_jobs.calibrated_supply_table(spark, data_dir), f"{out_dir}/supply_categories")
 
 
 def write_stock_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -76,6 +93,17 @@ def write_registry_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -
                 f"{out_dir}/registry_after_removals")
 
 
+def write_registry_replay(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The registry after all changes as a new version, the rejected sign-ups, and changes to unknown vendors."""
+    i = Inputs(spark, data_dir)
+    changes = [i.table(t) for t in ("registrations", "product_updates", "vendor_removals")]
+    publish_snapshot(registry.replay_changes(i.vendors, *changes), f"{out_dir}/registry")
+    signups = registry.replayed_signups(i.vendors, changes[0], changes[2])
+    write_table(signups.filter(F.col("outcome") != "accepted").select("seq", "outcome"),
+                f"{out_dir}/rejected_signups")
+    write_table(registry.unknown_vendor_changes(i.vendors, *changes[1:]), f"{out_dir}/unknown_vendor_changes")
+
+
 def write_report_documents(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The survey summary, store-type advice and vendor dashboards as JSON documents."""
     require_valid_reference_tables(spark, data_dir)
@@ -87,10 +115,12 @@ def write_report_documents(spark: SparkSession, data_dir: str, out_dir: str) ->
 WRITERS = {
     "clean_survey": write_clean_survey,
     "survey_reports": write_survey_reports,
+    "supply_calibration": write_supply_calibration,
     "stock_tables": write_stock_tables,
     "budget_plans": write_budget_plans,
     "exports": write_exports,
     "registry_snapshots": write_registry_snapshots,
+    "registry_replay": write_registry_replay,
     "report_documents": write_report_documents,
 }
 

@@ -11,8 +11,10 @@ from stallwise.functions.rules import (
 )
 from stallwise.functions.text import NULL_TOKENS, trim_ws
 from stallwise.operators import demand, stats, supply
-from stallwise.operators.survey import cleaning_audit as audit_counts, frequency_label
+from stallwise.operators.survey import cleaning_audit as audit_counts, clean_respondents, frequency_label
 from stallwise.plans.inputs import Inputs
+from stallwise.sources.snapshots import current_snapshot
+from stallwise.sources.survey_csv import read_student_csv
 
 LEVELS = ["100", "200", "300", "400"]
 COLLEGES = ["COSC", "COMS", "COHA", "COEN"]
@@ -219,11 +221,40 @@ def stockout_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.stockout_penalty(Inputs(spark, data_dir).vendor_profiles)
 
 
-def supply_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand against calibrated supply per category, with recommendation and the largest gap."""
+def supply_gap_report(spark: SparkSession, data_dir: str, supply_path: str | None = None) -> DataFrame:
+    """Demand against calibrated supply per category, with recommendation and the largest gap.
+
+    ``supply_path`` names a published supply table to use in place of the one in ``data_dir``.
+    """
     i = Inputs(spark, data_dir)
     scores = demand.demand_scores(i.kept, i.dims.catalog).select("product", "demand_score")
-    return supply.supply_gaps(i.dims.supply, scores)
+    return supply.supply_gaps(current_snapshot(spark, supply_path) if supply_path else i.dims.supply, scores)
+
+
+def calibrated_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply categories with figures from the surveyed vendors' own lists and answers in place of typed-in ones."""
+    i = Inputs(spark, data_dir)
+    return supply.calibrate_supply(i.dims.supply, i.vendors, i.table("vendor_survey_links"), i.vendor_profiles,
+                                   i.catalog_entries)
+
+
+def supply_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply of each category: surveyed vendors that stock it, and how rarely they run out."""
+    return calibrated_supply_table(spark, data_dir).select(
+        "category", "ord", "vendor_count", "vendors_surveyed", "adequacy")
+
+
+def unmet_demand_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that vendors are asked for, with the students who name them and whether the catalog knows them."""
+    i = Inputs(spark, data_dir)
+    return supply.confirmed_unmet_demand(i.vendor_survey_scrubbed, i.kept, i.catalog_entries)
+
+
+def demand_scores_from_csv(spark: SparkSession, student_csv: str, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
+    """Demand scores of the catalog in ``data_dir`` from student answers delivered as CSV files."""
+    kept = clean_respondents(read_student_csv(spark, student_csv, encoding))
+    return demand.demand_scores(kept, Inputs(spark, data_dir).dims.catalog).select(
+        "product", "ord", "n", "purchases", "complaints", "purchase_rate_pct", "demand_score", "rank")
 
 
 def campus_supply_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

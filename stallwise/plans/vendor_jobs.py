@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stallwise.functions.matching import attach_reference, catalog_match
 from stallwise.functions.text import norm_key
-from stallwise.operators import catalog, stock
+from stallwise.operators import catalog, sales, stock
 from stallwise.plans.budget_jobs import summaries_of, validated_plans
 from stallwise.plans.inputs import Inputs
 
@@ -82,6 +82,12 @@ def vendor_restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.restock_alerts(_plan(i), latest)
 
 
+def restock_points_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restock points from the sales that the stock counts show, beside the planned ones."""
+    i = Inputs(spark, data_dir)
+    return sales.restock_points_from_sales(i.table("stock_counts"), i.vendors, i.catalog_entries, i.profile_entries)
+
+
 def stock_alert_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closing stock and urgency per planned vendor product."""
     i = Inputs(spark, data_dir)

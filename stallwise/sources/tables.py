@@ -37,6 +37,7 @@ TABLE_SCHEMAS = {
     "vendor_accounts": ("vendor_id bigint, name string, email string, store_name string, "
                         "store_type string, products array<string>, restock_time string, "
                         "location string, created_at timestamp"),
+    "vendor_survey_links": "response_id bigint, vendor_id bigint",
     "registrations": ("seq bigint, submitted_at timestamp, name string, email string, "
                       "password_length int, store_name string, store_type string, "
                       "products array<string>, restock_time string, location string"),
