@@ -18,15 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.common import stored, text_key
+from stallwise.llm.common import blocks, stored, text_key
 
 GRAM = 24
 DIGITS = 4
 #: Text that is hashed at once, and windows that are sorted at once (a group is never split).
 BLOCK_BYTES = 1 << 19
-BLOCK_WINDOWS = 1 << 19
+BLOCK_WINDOWS = 1 << 17
 #: Bytes that a task compares before it sends them on.
-SENT_BYTES = 1 << 25
+SENT_BYTES = 1 << 24
 #: Runs with one first digit beyond which their windows are dealt out one by one, each by its whole content.
 CROWDED = 20_000
 WHOLE_TEXT = (1 << 63) - 1
@@ -211,21 +211,21 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("marks")), "marks")
 
     @F.arrow_udf("struct<text_bytes: long, kept: binary, n_removed: long, n_spans: long>")
-    def cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        rows = []
-        for text, gone in zip(texts.to_pylist(), marks.to_pylist()):
-            raw = (text or "").encode()
-            kept, done, spans = [], 0, 0
-            for mark in gone if gone and len(raw) >= length else []:
-                if mark["start"] > done or not spans:
-                    kept.append(raw[done:mark["start"]])
-                    spans += 1
-                done = max(done, min(mark["stop"], len(raw)))
-            kept = b"".join([*kept, raw[done:]])
-            rows.append((len(raw), kept, len(raw) - len(kept), spans))
-        kinds = pa.int64(), pa.binary(), pa.int64(), pa.int64()
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, kinds)],
-                                          ["text_bytes", "kept", "n_removed", "n_spans"])
+    def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kinds = {"text_bytes": pa.int64(), "kept": pa.binary(), "n_removed": pa.int64(), "n_spans": pa.int64()}
+        for texts, marks in ((t[part], m[part]) for t, m in batches for part in blocks(t)):
+            rows = []
+            for text, gone in zip(texts, marks):
+                raw = (text.as_py() or "").encode()
+                kept, done, spans = [], 0, 0
+                for mark in gone.as_py() or [] if len(raw) >= length else []:
+                    if mark["start"] > done or not spans:
+                        kept.append(raw[done:mark["start"]])
+                        spans += 1
+                    done = max(done, min(mark["stop"], len(raw)))
+                kept = b"".join([*kept, raw[done:]])
+                rows.append((len(raw), kept, len(raw) - len(kept), spans))
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
     # Only the places to cut are joined, so whole texts move once more at most.
     rest = docs.drop("text_bytes", "kept", "n_removed", "n_spans")
