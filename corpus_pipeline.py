@@ -47,15 +47,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out passages that stand elsewhere, and drop documents of which nothing is left.
 
-    Documents without text have no passages and stay. Of a character that a cut runs through, nothing stays.
+    Documents without text have no passages and stay. Of a character that a cut runs through nothing stays, or U+FFFD if
+    the text has that mark already.
     """
-    @F.pandas_udf("string")
-    def as_text(kept):
-        return kept.map(lambda raw: None if raw is None else bytes(raw).decode(errors="ignore"))
-
     found = repeated_spans.remove_repeats(docs.select("text", F.struct(*docs.columns).alias("row")))
     changed = F.col("n_removed") > 0
-    found = found.select("row", changed.alias("changed"), as_text(F.when(changed, F.col("kept"))).alias("left"))
+    left, mark = F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd")
+    found = found.select("row", changed.alias("changed"), F.when(changed, F.when(
+        F.contains("row.text", mark), left).otherwise(F.replace(left, mark, F.lit("")))).alias("left"))
     size = F.length("left").cast(docs.schema["n_chars"].dataType)
     new = {"text": F.when(F.col("changed"), F.col("left")).otherwise(F.col("row.text")),
            "n_chars": F.when(F.col("changed"), size).otherwise(F.col("row.n_chars"))}
