@@ -120,6 +120,13 @@ GOOD_ITEM = '{"name": "Soap", "unitPrice": 5, "quantity": 2}'
     ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace("2}", "2.0}"), "item_quantity"),
     ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace("2}", "20.0}"), "item_quantity"),
     ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace("2}", '"2"}'), "item_quantity"),
+    ('{"budget": 9, "items": [%s]} ] rubbish' % GOOD_ITEM, "invalid_json"),
+    ('{"budget": 9, "items": [%s]}] {}' % GOOD_ITEM, "invalid_json"),
+    ('{"budget": 9, "items": [%s]}, "more": {}' % GOOD_ITEM, "invalid_json"),
+    ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace("2}", '0, "quantity": 2}'), None),
+    ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace("2}", '2, "quantity": 0}'), "item_quantity"),
+    ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace('quantity": 2', 'quantit\\u0079": 2.0'), "item_quantity"),
+    ('{"budget": 9, "items": [%s]}' % GOOD_ITEM.replace('quantity": 2', 'quantit\\u0079": 2'), None),
 ])
 def test_request_bodies(spark, body, error):
     request = spark.createDataFrame([(1, 7, None, body)],

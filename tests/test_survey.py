@@ -35,17 +35,19 @@ def test_recodes_match_oracle(spark, any_dir):
         assert got[r["response_id"]] == bf.recodes(r)
 
 
-def test_demand_scores_match_oracle(spark, any_dir):
-    catalog = bf.load(any_dir, "demand_catalog")
-    want = {r["product"]: r for r in bf.demand_scores(bf.kept_respondents(any_dir), catalog)}
-    got = {r.product: r.asDict() for r in sj.product_demand_scores(spark, any_dir).collect()}
-    assert got.keys() == want.keys()
-    for p, w in want.items():
-        for c in ["ord", "purchases", "complaints", "purchase_rate_pct", "demand_score", "rank"]:
-            assert approx_equal(got[p][c], w[c], 0), (p, c, got[p][c], w[c])
-    cm = {r.product: r for r in sj.complaint_match(spark, any_dir).collect()}
-    for p, w in want.items():
-        assert cm[p].matched_label == w["matched_label"]
+def test_demand_scores_of_five_students(spark):
+    """Worked by hand: water is bought by 2 of 5; pies count 3 mentions of two options, and 2 miss "Hot pie"."""
+    water = "Water (sachet, bottled)"
+    kept = spark.createDataFrame([
+        (1, f"{water},Pies", "Cold drinks, Pens and books"), (2, "Pies, Snacks", "Hot pie"), (3, water, None),
+        (4, None, "Hot pie,Pens and books"), (5, "Biscuits", "Pies of meat")],
+        "response_id long, products_bought string, items_not_found string")
+    catalog = spark.createDataFrame([
+        (1, "sachet water / bottled", [water]), (2, "meat pie", ["Pies", "Snacks"]), (3, "pens", [])],
+        "ord int, product string, survey_options array<string>")
+    rows = demand_scores(kept, catalog).orderBy("ord").collect()
+    assert [(r.purchases, r.complaints, r.matched_label, r.purchase_rate_pct, r.demand_score, r["rank"]) for r in rows] == [
+        (2, 0, None, 40.0, 2.4, 2), (3, 2, "Hot pie", 60.0, 5.2, 1), (0, 2, "Pens and books", 0.0, 1.6, 3)]
 
 
 def test_campus_scores_law(spark, sf01):

@@ -3,7 +3,9 @@
 import brute_force as bf
 from pyspark.sql import functions as F
 
+from stallwise.operators.catalog import vendor_recommendations
 from stallwise.plans import vendor_jobs as vj
+from stallwise.sources.dimensions import Dimensions
 
 
 def test_product_plan_matches_oracle(spark, any_dir):
@@ -19,17 +21,24 @@ def test_product_plan_matches_oracle(spark, any_dir):
         assert got[k] == w, k
 
 
-def test_recommendations_match_oracle(spark, any_dir):
-    vendors = bf.load(any_dir, "vendor_accounts")
-    catalog, profiles = bf.load(any_dir, "demand_catalog"), bf.load(any_dir, "store_profiles")
-    want = {}
-    for v in vendors.to_dict("records"):
-        for r in bf.vendor_recs(v, catalog, profiles):
-            want[(r["vendor_id"], r["rec_pos"])] = r
-    got = {(r.vendor_id, r.rec_pos): r.asDict() for r in vj.vendor_recommendations(spark, any_dir).collect()}
-    assert got.keys() == want.keys()
-    for k, w in want.items():
-        assert got[k] == w, k
+def test_recommendations_of_two_vendors(spark):
+    """Worked by hand: "Sliced Bread" is bread already, and "soapy water" holds the slow mover soap."""
+    catalog = spark.createDataFrame(
+        [(1, "bread", 5.04, 10.0, 40), (2, "water", 8.0, 50.0, 100), (3, "pens", 1.0, 9.0, 10)],
+        "ord int, product string, demand_score double, purchase_rate_pct double, weekly_units_base int")
+    profile = "insight string, restock_lead int, market_share double, revenue_low long, revenue_high long"
+    profiles = spark.createDataFrame(
+        [("mixed", [], ["bread", "cold water", "egg roll"], ["pens", "soap"], "", 2, 0.5, 1, 2),
+         ("food", [], [f"dish {n}" for n in range(9)], [], "", 2, 0.5, 1, 2)],
+        f"store_type string, must_stock array<string>, add_these array<string>, slow_movers array<string>, {profile}")
+    vendors = spark.createDataFrame([(1, None, ["Sliced Bread", "pens", "soapy water"]), (2, "food", None)],
+                                    "vendor_id long, store_type string, products array<string>")
+    dims = Dimensions(catalog, profiles, None, None)
+    rows = vendor_recommendations(vendors, dims.catalog_entries(), dims.profile_entries()).orderBy("vendor_id", "rec_pos")
+    first = [tuple(r)[2:] for r in rows.collect() if r.vendor_id == 1]
+    assert first == [("add", "Cold Water", 8.0, 60), ("add", "Egg Roll", 2.0, 6), ("reduce", "Pens", None, None),
+                     ("reduce", "Soap", None, None), ("maintain", "soapy water", 8.0, 60), ("maintain", "Sliced Bread", 5.0, 24)]
+    assert [r["product"] for r in rows.collect() if r.vendor_id == 2] == [f"Dish {n}" for n in range(8)]
 
 
 def test_catalog_match_matches_oracle(spark, any_dir):
