@@ -21,7 +21,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back: later steps survive lost executors."""
     path = fresh_subdir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    # Once the table is written, the shuffles behind it only fill the disks.
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(cleanup, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
