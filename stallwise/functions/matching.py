@@ -1,16 +1,17 @@
 """Matching free-text product names to the demand catalog and store profiles.
 
-Both lookups run against an inlined array of the (small, size-checked)
-reference table, so they are plain per-row expressions: no join, no shuffle,
-and the work grows linearly with the rows being matched.
+Both lookups run against an array of reference rows beside each row, so they
+are plain per-row expressions.  A short table is inlined whole, without a join
+or shuffle; of a long catalog, each row gets the entries its names can match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from stallwise.functions.lambdas import let
 from stallwise.functions.text import norm_key
+from stallwise.operators.catalog_index import attach_entries
 
 # What an unknown product is assumed to sell.
 DEFAULT_DEMAND_SCORE = 2.0
@@ -70,14 +71,19 @@ def resolve_profile(store_type: Column, profiles: Column) -> Column:
 CATALOG_COL, PROFILES_COL = "_catalog", "_profiles"
 
 
-def attach_reference(df, catalog: Column | None = None, profiles: Column | None = None):
-    """Add the inlined reference arrays as columns so higher-order functions can use them.
+def attach_reference(df, catalog: Column | DataFrame | None = None, profiles: Column | None = None,
+                     names: Column | None = None):
+    """Add the reference arrays as columns so higher-order functions can use them.
 
-    Spark evaluates each array once per query; lambdas then read the column.
+    Spark evaluates each inlined array once per query; lambdas then read the column.
+    A catalog that is too long to be inlined comes as a DataFrame: each row then gets
+    the entries that its ``names`` (an array of all names to be matched) can match.
     Returns (frame, catalog column, profiles column).
     """
     cols = {}
-    if catalog is not None:
+    if isinstance(catalog, DataFrame):
+        df = attach_entries(df, names, catalog, CATALOG_COL)
+    elif catalog is not None:
         cols[CATALOG_COL] = catalog
     if profiles is not None:
         cols[PROFILES_COL] = profiles

@@ -161,7 +161,7 @@ def confirmed_unmet_demand(raw_scrubbed: DataFrame, kept: DataFrame, catalog) ->
         F.lower("wish_vendors_sold"), F.lower("items_not_found")).alias("texts"))
     named = (patterns_in_texts(answers, items.select("pattern")).groupBy("pattern")
              .agg(F.count(F.lit(1)).alias("students")))
-    found, entries, _ = attach_reference(items.join(named, "pattern", "left"), catalog)
+    found, entries, _ = attach_reference(items.join(named, "pattern", "left"), catalog, names=F.array("item"))
     return found.select("item", "vendor_mentions", F.coalesce("students", F.lit(0)).alias("students"),
                         catalog_match(F.col("item"), entries)["match_kind"].alias("match_kind"))
 
@@ -175,7 +175,8 @@ def calibrate_supply(supply: DataFrame, vendors: DataFrame, links: DataFrame, pr
     answers = (links.join(vendors.select("vendor_id"), "vendor_id", "left_semi")
                .join(profiles.select("response_id", "stockout_risk"), "response_id")
                .groupBy("vendor_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("stockout_risk").alias("risk")))
-    entries, catalog, _ = attach_reference(entry_rows(vendors.join(answers, "vendor_id", "left_semi")), catalog)
+    entries, catalog, _ = attach_reference(
+        entry_rows(vendors.join(answers, "vendor_id", "left_semi")), catalog, names=F.array("entry"))
     stocked = (entries.select("vendor_id", catalog_match(F.col("entry"), catalog)["matched_key"].alias("product"))
                .filter(F.col("product").isNotNull()).distinct())
     measured = (stocked.join(answers, "vendor_id").groupBy("product")

@@ -97,7 +97,8 @@ def stock_alert_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latest_stock_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median current stock per matched catalog product."""
     i = Inputs(spark, data_dir)
-    latest, entries, _ = attach_reference(stock.latest_stock_levels(i.table("stock_counts")), i.catalog_entries)
+    latest, entries, _ = attach_reference(stock.latest_stock_levels(i.table("stock_counts")), i.catalog_entries,
+                                          names=F.array("product_key"))
     matched = latest.select(catalog_match(F.col("product_key"), entries)["matched_key"].alias("matched_key"),
                             "current_stock")
     return matched.groupBy("matched_key").agg(
@@ -202,7 +203,8 @@ def registry_supply_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     has drifted from the registry.
     """
     i = Inputs(spark, data_dir)
-    entries, entries_catalog, _ = attach_reference(catalog.entry_rows(i.vendors), i.catalog_entries)
+    entries, entries_catalog, _ = attach_reference(catalog.entry_rows(i.vendors), i.catalog_entries,
+                                                   names=F.array("entry"))
     matched = (entries.select("vendor_id", catalog_match(F.col("entry"), entries_catalog)["matched_key"].alias("product"))
                .filter(F.col("product").isNotNull()).distinct())
     listing = (i.dims.supply.select("category", "ord", "product").join(matched, "product")

@@ -1,11 +1,12 @@
 """The small reference tables: demand catalog, store profiles, supply
 categories and stocking guides.
 
-They are curated lists of a few dozen rows.  Jobs inline them into the plan as
-one array value (a scalar subquery Spark evaluates once per query), so matching
-a product name is a per-row expression with no join and no shuffle.  Each table
-is size-checked before it is inlined; an unexpectedly large table stops the job
-with a clear message instead of flooding every task.
+They are curated lists, mostly of a few dozen rows.  Jobs inline them into the
+plan as one array value (a scalar subquery Spark evaluates once per query), so
+matching a product name is a per-row expression with no join and no shuffle.
+Each table is size-checked before it is inlined.  A longer demand catalog is
+joined instead; profiles and supply categories, of which there is one per kind
+of store or product, stop the job with a clear message.
 """
 
 from __future__ import annotations
@@ -25,10 +26,15 @@ class ReferenceTableTooLarge(ValueError):
     """A reference table is larger than the bound for inlining."""
 
 
+def is_bounded(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` is short enough to be inlined (reads at most one row more than that)."""
+    max_rows = MAX_INLINE_ROWS if max_rows is None else max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def check_bounded(df: DataFrame, name: str, max_rows: int = MAX_INLINE_ROWS) -> DataFrame:
-    """Raise unless ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
+    """Raise unless ``df`` holds at most ``max_rows`` rows."""
+    if not is_bounded(df, max_rows):
         raise ReferenceTableTooLarge(
             f"{name} has more than {max_rows} rows; it is meant to be a small reference list")
     return df
@@ -43,13 +49,15 @@ class Dimensions:
     supply: DataFrame
     guides: DataFrame
 
-    def catalog_entries(self) -> Column:
-        """The catalog as one array of structs ordered by ``ord``."""
+    def catalog_entries(self) -> Column | DataFrame:
+        """The catalog as one array of structs ordered by ``ord``; one struct ``e`` a row if it is too long for that."""
         entries = self.catalog.select(F.struct(
             F.col("ord"), F.col("product"),
             leading_words(F.col("product"), " / ", 2, lower=False).alias("keywords"),
             F.col("demand_score"), F.col("purchase_rate_pct"),
             F.col("weekly_units_base")).alias("e"))
+        if not is_bounded(self.catalog):
+            return entries
         return entries.agg(F.sort_array(F.collect_list("e"))).scalar()
 
     def profile_entries(self) -> Column:
@@ -69,7 +77,6 @@ def load_dimensions(spark: SparkSession, data_dir: str, check: bool = True) -> D
         guides=read_table(spark, data_dir, "stocking_guides"),
     )
     if check:
-        check_bounded(dims.catalog, "demand_catalog")
         check_bounded(dims.profiles, "store_profiles")
         check_bounded(dims.supply, "supply_categories")
     return dims
