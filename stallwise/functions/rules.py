@@ -64,3 +64,11 @@ def relabel(text: Column, mapping: dict, width: int = 35) -> Column:
         pairs += [F.lit(k), F.lit(v)]
     short = F.try_element_at(F.create_map(*pairs), text) if pairs else F.lit(None).cast("string")
     return F.coalesce(short, F.substring(text, 1, width))
+
+
+# Short labels of the vendors' three set answers on their biggest challenge.
+CHALLENGE_LABELS = {
+    "Running out of fast-selling products too quickly": "Stockouts (fast sellers)",
+    "Not knowing which new products to add": "Don't know what to add",
+    "Not knowing how much to buy when restocking": "Don't know restock qty",
+}

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stallwise.functions.rounding import py_round
+from stallwise.functions.rules import CHALLENGE_LABELS, relabel
 from stallwise.operators import catalog, demand, stock, supply
 from stallwise.operators.catalog import capped_recommendations, mean_plan_score, recommendation_lists
 from stallwise.plans import survey_jobs as sj
@@ -98,7 +99,11 @@ def rank_by(*cols) -> Column:
 
 
 def survey_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(figure, series, label, value, ord): the data behind the nine survey figures."""
+    """(figure, series, label, value, ord): the data behind the nine survey figures.
+
+    The two pies, buying frequency and vendor challenges, share out those who answered; the other percentages are of all
+    kept students. Long challenges that are not among the set answers are cut, and keep a row each.
+    """
     i = Inputs(spark, data_dir).checkpoint_kept()
     scores = demand.demand_scores(i.kept, i.dims.catalog)
     n = i.kept.agg(F.count(F.lit(1))).scalar()
@@ -110,22 +115,22 @@ def survey_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     challenges = (vs.filter(F.col("biggest_challenge").isNotNull()).groupBy("biggest_challenge")
                   .agg(F.count(F.lit(1)).alias("c")))
     answered = challenges.agg(F.sum("c")).scalar()
-    abandon = i.recodes().groupBy("abandonment").agg(F.count(F.lit(1)).alias("c"))
+    abandon = i.recodes().filter(F.col("abandonment").isNotNull()).groupBy("abandonment").agg(F.count(F.lit(1)).alias("c"))
     levels = sj.level_college_distribution(spark, data_dir, i).filter(F.col("dimension") == "level")
     parts = [
         _series(scores, "purchase_rate", "purchase_rate_pct", F.col("product"), F.col("purchase_rate_pct"),
                 F.col("rank")),
-        _series(freq, "buying_frequency", "pct_of_n", F.col("label"), F.col("pct_of_n"),
+        _series(freq, "buying_frequency", "pct_of_answered", F.col("label"), F.col("pct_of_answered"),
                 rank_by(F.col("count").desc(), "label")),
-        _series(spend, "daily_spend", "count", F.col("spend_band"), F.col("count"), F.col("spend_band")),
+        _series(spend, "daily_spend", "pct_of_n", F.col("spend_band"), F.col("pct"), F.col("spend_band")),
         _series(not_found, "not_found_rate", "pct_of_n", F.col("option"),
                 py_round(F.col("mentions") / n * 100.0, 1), rank_by(F.col("mentions").desc(), "first_seen")),
         _series(gaps, "supply_gap", "gap", F.col("category"), F.col("gap"), rank_by(F.col("gap").desc(), "ord")),
         _series(gaps, "demand_vs_supply", "demand", F.col("category"), F.col("demand_score"), F.col("ord")),
         _series(gaps, "demand_vs_supply", "supply", F.col("category"), F.col("supply_score"), F.col("ord")),
-        _series(challenges, "vendor_challenges", "pct_of_answered", F.col("biggest_challenge"),
+        _series(challenges, "vendor_challenges", "pct_of_answered", relabel(F.col("biggest_challenge"), CHALLENGE_LABELS),
                 py_round(F.col("c") / answered * 100.0, 1), rank_by(F.col("c").desc(), "biggest_challenge")),
-        _series(abandon, "abandonment", "count", F.col("abandonment"), F.col("c"),
+        _series(abandon, "abandonment", "pct_of_n", F.col("abandonment"), py_round(F.col("c") / n * 100.0, 1),
                 rank_by(F.col("c").desc(), "abandonment")),
         _series(levels, "level", "count", F.col("value"), F.col("count"), F.col("ord")),
     ]
