@@ -2,11 +2,15 @@
 
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stallwise.plans import budget_jobs, registry_jobs, vendor_jobs
+from stallwise.sources.tables import TABLE_SCHEMAS
 from stallwise.streaming import plans_stream, registrations_stream, stock_stream
 from stallwise.streaming.common import run_to_end
 
@@ -86,3 +90,33 @@ def test_stock_stream_matches_latest_levels(spark, sf01):
     assert spark.read.parquet(f"{out}/urgency_changes").count() == changes_before
     changes = spark.read.parquet(f"{out}/urgency_changes")
     assert changes.select("vendor_id", "product_key").distinct().count() == got.count()
+
+
+DAY = [datetime(2026, 3, day, 9) for day in range(1, 5)]
+BODY = '{"budget": %d, "items": [{"name": "Soap", "unitPrice": 5, "quantity": 2}]}'
+# A small campus made up for these tests.
+CAMPUS = {
+    "demand_catalog": [(1, "soap", 8.3, 83.0, 150, None, [])],
+    "store_profiles": [("mixed", ["soap"], [], [], "x", 2, 0.16, 1, 2)],
+    "supply_categories": [], "stocking_guides": [],
+    "vendor_accounts": [(7, "Ada", "ada@example.org", "Ada's", "mixed", ["Soap", "Pens"], "", "", DAY[0])],
+    "plan_requests": [(1, 7, DAY[0], BODY % 9), (2, 7, DAY[1], BODY % 30), (3, 8, DAY[2], BODY % 30)],
+    "registrations": [(seq, DAY[seq], "Ben", email, 8, "Ben's", "mixed", ["Pens"], "", "")
+                      for seq, email in ((1, "ben@example.org"), (2, "Ben@example.org"), (3, "ada@example.org"))],
+    "stock_counts": [(7, "Soap", 90, DAY[0], DAY[3], "app"), (7, "soap ", 1, DAY[2], DAY[2], "app"),
+                     (7, "Soap", -5, DAY[3], DAY[3], "app")],
+}
+
+
+@pytest.fixture(scope="module")
+def campus(spark, tmp_path_factory):
+    """A data folder in which every table is a folder of several files."""
+    data_dir = str(tmp_path_factory.mktemp("campus"))
+    for name, rows in CAMPUS.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).repartition(3).write.parquet(f"{data_dir}/{name}.parquet")
+    return data_dir
+
+
+def test_plan_stream_reads_a_table_of_several_files(spark, campus):
+    got = plans_stream.plan_requests_stream(spark, campus)
+    assert _rows(got, ["plan_id", "spent", "items_bought"]) == [(1, Decimal("5.00"), 0), (2, Decimal("10.00"), 1)]
