@@ -120,3 +120,8 @@ def campus(spark, tmp_path_factory):
 def test_plan_stream_reads_a_table_of_several_files(spark, campus):
     got = plans_stream.plan_requests_stream(spark, campus)
     assert _rows(got, ["plan_id", "spent", "items_bought"]) == [(1, Decimal("5.00"), 0), (2, Decimal("10.00"), 1)]
+
+
+def test_registration_stream_reads_a_table_of_several_files(spark, campus):
+    got = registrations_stream.registrations_stream(spark, campus)
+    assert _rows(got, ["seq", "outcome"]) == [(1, "accepted"), (2, "email_taken"), (3, "email_taken")]
