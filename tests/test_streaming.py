@@ -125,3 +125,9 @@ def test_plan_stream_reads_a_table_of_several_files(spark, campus):
 def test_registration_stream_reads_a_table_of_several_files(spark, campus):
     got = registrations_stream.registrations_stream(spark, campus)
     assert _rows(got, ["seq", "outcome"]) == [(1, "accepted"), (2, "email_taken"), (3, "email_taken")]
+
+
+def test_stock_stream_reads_a_table_of_several_files(spark, campus):
+    got = stock_stream.stock_alerts_stream(spark, campus)
+    assert _rows(got, ["vendor_id", "product_key", "current_stock", "counted_at", "urgency"]) == [
+        (7, "soap", 1, DAY[2], "critical")]
