@@ -227,6 +227,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows.append((len(raw), kept, len(raw) - len(kept), spans))
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
 
+    # Else a filter on the result cuts every text a second time, in a Python worker of its own.
+    cut_out = cut_out.asNondeterministic()
     # Only the places to cut are joined, so whole texts move once more at most.
     rest = docs.drop("text_bytes", "kept", "n_removed", "n_spans")
     return (rest.select(F.struct(*rest.columns).alias("row"), text_key(F.col("text")).alias("_text"))

@@ -96,6 +96,12 @@ def test_repeated_passages_match_brute_force(table, monkeypatch, crowded):
     assert repeated_spans.remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_a_filter_on_what_is_left_does_not_cut_texts_again(table, capsys):
+    found = repeated_spans.remove_repeats(table("doc_id int, text string", (1, prose(90)), (2, "short")))
+    found.where("n_removed = 0 and length(kept) > 5").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def brute_hits(text, items, size):
     words = decontamination.words_of(text)
     hits, names = set(), set()
